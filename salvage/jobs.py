@@ -19,7 +19,7 @@ from salvage.functions import temporal as TM
 from salvage.operators import cdc, marks, metrics, recover, sinks, targets, triage
 from salvage.functions.text import norm_type, ts_lit
 from salvage.policy import CDC_TYPES, TRANSPORT_TYPES, Policy
-from salvage.session import use_utc
+from salvage.session import materialize, use_utc
 from salvage.sources.tables import dead_letters, read_table
 
 # Policy of the deployment: project, default dataset and table, merge keys, retry topic, run time.
@@ -258,7 +258,7 @@ def recover_transport(spark: SparkSession, root: str) -> DataFrame:
 
 def _recovered(spark: SparkSession, root: str) -> DataFrame:
     """Eligible rows with their recovered payload, hints and triage route (recovery computed once)."""
-    rec = recover.with_hints(_with_recovery(_eligible(spark, root)))
+    rec = materialize(recover.with_hints(_with_recovery(_eligible(spark, root))))
     cdc_error = F.when(norm_type(F.col("error_type")).isin(*CDC_TYPES), F.col("recovered.parse_error"))
     return triage.triage(rec, DEPLOYMENT, parse_error=cdc_error)
 
@@ -412,3 +412,186 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
         F.sort_array(F.collect_set("pipeline_job_id")).alias("jobs"),
     )
     return g.filter(F.col("copies") >= 2).drop("fp")
+
+
+# ---- repair stages -----------------------------------------------------------------------------
+
+from salvage.functions.payload import PAYLOAD, RAW_TEXTS
+from salvage.functions.text import lower_msg, strip_ws, upper_type, utc_iso
+from salvage.operators import repair as R
+from salvage.operators import upsert as U
+from salvage.operators import validate as V
+
+
+def repair_context(df: DataFrame) -> DataFrame:
+    """Columns every repair stage reads: payload map, notes, error type and message, failure time."""
+    return df.select(
+        "*",
+        F.from_json(F.col("recovered.text"), "map<string,string>").alias(RAW_TEXTS),
+        F.array().cast("array<string>").alias("notes"),
+        upper_type(F.col("error_type")).alias("E"),
+        lower_msg(F.col("error_message")).alias("M"),
+        strip_ws(F.coalesce(F.col("error_message"), F.lit(""))).alias("MSG"),
+        utc_iso(F.col("failed_timestamp")).alias("fts"),
+        F.date_format(F.col("failed_timestamp"), "yyyy-MM-dd").alias("fts_date"),
+    )
+
+
+def repair_input(spark: SparkSession, root: str):
+    """Rows routed to an existing target with their recovered payload, and the registry."""
+    reg = _registry(spark, root)
+    df = targets.route_to_targets(
+        _repair_bound(spark, root).filter(F.col("recovered.text").isNotNull()), reg, DEPLOYMENT, F.col("attempted_table")
+    ).filter(F.col("target_table").isNotNull())
+    return repair_context(df), reg
+
+
+def _out(df: DataFrame) -> DataFrame:
+    return df.select("dlq_id", F.to_json(F.col(PAYLOAD)).alias("payload"), "notes")
+
+
+def _stage(apply, name):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        df, reg = repair_input(spark, root)
+        return _out(apply(df, reg))
+
+    job.__name__ = name
+    job.__doc__ = f"{name}: the stage applied alone to each routed payload."
+    return job
+
+
+sanitize_text = _stage(lambda df, reg: R.sanitize_text(df), "sanitize_text")
+flag_overdeep_payload = _stage(lambda df, reg: R.flag_overdeep_payload(df, DEPLOYMENT), "flag_overdeep_payload")
+clean_event_id = _stage(lambda df, reg: R.clean_event_id(df, reg, DEPLOYMENT), "clean_event_id")
+fill_reported_missing = _stage(lambda df, reg: R.fill_reported_missing(df, reg, DEPLOYMENT), "fill_reported_missing")
+flag_unknown_fields = _stage(lambda df, reg: R.flag_unknown_fields(df, reg), "flag_unknown_fields")
+fill_required = _stage(lambda df, reg: R.fill_required(df, reg, DEPLOYMENT), "fill_required")
+coerce_on_type_error = _stage(lambda df, reg: R.coerce_on_type_error(df, reg), "coerce_on_type_error")
+fix_reported_array = _stage(lambda df, reg: R.fix_reported_array(df, reg), "fix_reported_array")
+fix_reported_non_record = _stage(lambda df, reg: R.fix_reported_non_record(df, reg), "fix_reported_non_record")
+fix_reported_bad_value = _stage(lambda df, reg: R.fix_reported_bad_value(df, reg), "fix_reported_bad_value")
+slim_oversize_rows = _stage(lambda df, reg: R.slim_oversize_rows(df, reg, DEPLOYMENT), "slim_oversize_rows")
+fix_overdeep_fields = _stage(lambda df, reg: R.fix_overdeep_fields(df, reg, DEPLOYMENT), "fix_overdeep_fields")
+repair_partition_columns = _stage(lambda df, reg: R.repair_partition_columns(df, reg), "repair_partition_columns")
+backfill_event_time = _stage(lambda df, reg: R.backfill_event_time(df, reg), "backfill_event_time")
+backfill_required_timestamps = _stage(lambda df, reg: R.backfill_required_timestamps(df, reg), "backfill_required_timestamps")
+normalize_repeated = _stage(lambda df, reg: R.normalize_repeated(df, reg), "normalize_repeated")
+parse_record_strings = _stage(lambda df, reg: R.parse_record_strings(df, reg), "parse_record_strings")
+null_incomplete_records = _stage(lambda df, reg: R.null_incomplete_records(df, reg), "null_incomplete_records")
+reconcile_shapes = _stage(lambda df, reg: R.reconcile_shapes(df, reg, skip=lambda t: t.fanout_fields()), "reconcile_shapes")
+coerce_scalars = _stage(lambda df, reg: R.coerce_scalars(df, reg), "coerce_scalars")
+normalize_timestamps = _stage(lambda df, reg: R.normalize_timestamps(df, reg), "normalize_timestamps")
+recover_merge_key = _stage(lambda df, reg: R.recover_merge_key(df, reg), "recover_merge_key")
+project_to_schema = _stage(lambda df, reg: R.project_to_schema(df, reg), "project_to_schema")
+
+
+def synthesize_event_id(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = repair_input(spark, root)
+    out = R.synthesize_event_id(df, reg, DEPLOYMENT)
+    return out.select("dlq_id", R.text(F.try_element_at(F.col(PAYLOAD), F.lit(DEPLOYMENT.id_field))).alias("event_id"), "notes")
+
+
+def _validation(which):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        df, reg = repair_input(spark, root)
+        return V.validate(df, reg, which).select("dlq_id", "errors")
+
+    job.__name__ = f"validate_{which}"
+    return job
+
+
+validate_required = _validation("required")
+validate_patterns = _validation("patterns")
+validate_shapes = _validation("shapes")
+validate_nested_required = _validation("nested")
+validate_types = _validation("types")
+
+
+def fan_out(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = repair_input(spark, root)
+    out = R.fan_out(df, reg)
+    return out.select("dlq_id", F.posexplode("children").alias("child", "kid"), "notes").select(
+        "dlq_id", F.col("child").cast("int").alias("child"), F.to_json(F.col("kid")).alias("payload"), "notes"
+    )
+
+
+def _children(df: DataFrame, reg: dict) -> DataFrame:
+    out = R.fan_out(df, reg).select("*", F.posexplode("children").alias("child", "kid")).drop("children")
+    return out.withColumn(PAYLOAD, F.col("kid")).drop("kid")
+
+
+def validation_gate(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = repair_input(spark, root)
+    kids = V.validate(_children(df, reg), reg, "all")
+    return V.validation_gate(kids.select("dlq_id", "child", "errors"))
+
+
+def repair_payloads(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = repair_input(spark, root)
+    return R_chain(df, reg).select("dlq_id", "target_table", F.to_json(F.col(PAYLOAD)).alias("payload"), "notes")
+
+
+def R_chain(df: DataFrame, reg: dict) -> DataFrame:
+    return R.repair_chain(df, reg, DEPLOYMENT)
+
+
+# ---- keys, casts and upserts ---------------------------------------------------------------
+
+def _strict_payloads(spark: SparkSession, root: str):
+    """Routed rows with the message's own object (strict parse), not the recovered one."""
+    reg = _registry(spark, root)
+    df = targets.route_to_targets(_repair_bound(spark, root), reg, DEPLOYMENT, F.col("attempted_table"))
+    raw = F.col("original_message")
+    df = df.filter(F.col("target_table").isNotNull()).withColumn(
+        PAYLOAD, F.when(recover.object_ok(raw), J.object_map(raw))
+    )
+    return df, reg
+
+
+def latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = _strict_payloads(spark, root)
+    return U.latest_per_key(df, reg).select("target_table", "merge_key_value", "dlq_id")
+
+
+def _valid_latest(spark: SparkSession, root: str, table: str, checks: tuple[str, ...]) -> tuple[DataFrame, dict]:
+    df, reg = _strict_payloads(spark, root)
+    latest = U.latest_per_key(df, reg).filter(F.col("target_table") == table)
+    latest = R.project_to_schema(latest, reg)
+    t = reg[table]
+    errs = F.concat(*[{
+        "required": V.required_errors(t), "patterns": V.pattern_errors(t),
+        "shapes": V.per_key(t, [V.shape_errors_of]), "nested": V.per_key(t, [V.nested_errors_of]),
+        "types": V.per_key(t, [V.type_errors_of]),
+    }[c] for c in checks])
+    return latest.filter(F.size(errs) == 0), reg
+
+
+EVENTS_TABLE = f"{DEPLOYMENT.project}.{DEPLOYMENT.dataset}.events"
+
+
+def cast_to_target(spark: SparkSession, root: str) -> DataFrame:
+    rows, reg = _valid_latest(spark, root, EVENTS_TABLE, ("required", "types", "shapes", "nested"))
+    return U.cast_rows(rows, reg[EVENTS_TABLE]).select("dlq_id", *[f.name for f in reg[EVENTS_TABLE].fields])
+
+
+def upsert_batch(spark: SparkSession, root: str) -> DataFrame:
+    rows, reg = _valid_latest(spark, root, EVENTS_TABLE, ("required", "patterns", "shapes", "nested", "types"))
+    return U.upsert_batch(read_table(spark, root, "target_events"), rows, reg[EVENTS_TABLE])
+
+
+def upsert_patch(spark: SparkSession, root: str) -> DataFrame:
+    rows, reg = _valid_latest(spark, root, EVENTS_TABLE, ("required", "patterns", "shapes", "nested", "types"))
+    return U.upsert_patch(read_table(spark, root, "target_events"), rows, reg[EVENTS_TABLE])
+
+
+def direct_replay(spark: SparkSession, root: str) -> DataFrame:
+    df, reg = _strict_payloads(spark, root)
+    df = df.filter(triage.is_operational_insert_error(F.col("error_type"), F.col("error_message")))
+    df = R.project_to_schema(df, reg)
+    errs = R.per_target(reg, lambda t: F.concat(V.per_key(t, [V.type_errors_of]), V.per_key(t, [V.shape_errors_of])), R.NONE)
+    fits = F.col(PAYLOAD).isNotNull() & (F.size(errs) == 0)
+    return df.select(
+        "dlq_id", "target_table", F.coalesce(fits, F.lit(False)).alias("fits"),
+        F.when(fits, F.lit("REPLAY")).alias("decision"),
+        F.when(fits, F.lit("operational_error_direct_merge_attempt")).alias("fix_applied"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -21,6 +21,37 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context at the configured shared checkpoint folder.
+
+    Uses ``spark.checkpoint.dir`` when the session names one. Only a local
+    session without that setting (tests, a laptop) gets a fresh private folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    value = spark.conf.get("spark.checkpoint.dir", None)
+    if not value:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        import tempfile
+
+        value = tempfile.mkdtemp(prefix="salvage-checkpoint-")
+    sc.setCheckpointDir(value)
+    return sc.getCheckpointDir()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and continue from the written copy.
+
+    Used after the expensive per-row recovery so that later filters cannot
+    re-inline it and lost executors do not recompute it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one materialised intermediate."""
     root = checkpoint_root(spark)

@@ -59,7 +59,9 @@ def scan_dead_letters(df: DataFrame, id_column: str = "dlq_id") -> DataFrame:
     for name, typ in DLQ_COLUMNS:
         src = id_column if name == "dlq_id" else name
         cols.append(F.col(src).alias(name) if src in df.columns else F.lit(None).cast(typ).alias(name))
-    return df.select(*cols).dropDuplicates(["dlq_id"])
+    # Rows sharing a row id are exact copies, so a hash distinct (partial
+    # aggregation map-side) removes them without sorting the messages.
+    return df.select(*cols).distinct()
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
