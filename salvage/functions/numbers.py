@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salvage.functions.bind import let
 from salvage.functions.text import strip_ws
 
 # Currency words dropped before a number is read (whole words, any case).
@@ -34,10 +35,17 @@ def _strip_currency(s: Column) -> Column:
 
 def spelled_number(raw: Column) -> Column:
     """English number words as a bigint, null when a word is unknown or misplaced."""
+    return let(raw, _spelled_number)
+
+
+def _spelled_number(raw: Column) -> Column:
     s = F.lower(raw)
     s = F.regexp_replace(s, r"\b(?:dollar|dollars|usd|eur|inr|rupees|rupee|only)\b", " ")
     s = F.regexp_replace(s, r"[^a-z]+", " ")
-    words = F.filter(F.split(F.trim(s), " "), lambda w: (w != "") & (w != "and"))
+    return let(F.filter(F.split(F.trim(s), " "), lambda w: (w != "") & (w != "and")), lambda words: _sum_words(raw, words))
+
+
+def _sum_words(raw: Column, words: Column) -> Column:
     values = F.create_map(*[x for k, v in {**UNIT_WORDS, **TENS_WORDS}.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
     scales = F.create_map(*[x for k, v in SCALE_WORDS.items() for x in (F.lit(k), F.lit(v).cast("bigint"))])
     init = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("cur"), F.lit(True).alias("ok"))
@@ -58,48 +66,47 @@ def spelled_number(raw: Column) -> Column:
             .otherwise(bad)
         )
 
-    state = F.aggregate(words, init, step)
     has_letters = raw.rlike("[A-Za-z]")
-    return F.when(has_letters & (F.size(words) > 0) & state["ok"], F.try_add(state["total"], state["cur"]))
+    return let(F.aggregate(words, init, step), lambda state: F.when(
+        has_letters & (F.size(words) > 0) & state["ok"], F.try_add(state["total"], state["cur"])))
 
 
 def clean_integer(raw: Column) -> Column:
     """Integer text to bigint: commas and currency words dropped, first number truncated, else number words."""
-    s = _strip_currency(F.regexp_replace(strip_ws(raw), ",", ""))
-    token = F.regexp_extract(s, _INT_RE, 0)
-    int_part = F.regexp_extract(token, r"^[-+]?[0-9]+", 0)
-    return F.when(raw.isNull(), F.lit(None).cast("bigint")).when(
-        token != "", int_part.try_cast("bigint")
-    ).otherwise(spelled_number(s))
+    def body(s):
+        return let(F.regexp_extract(s, _INT_RE, 0), lambda token: F.when(s.isNull(), F.lit(None).cast("bigint")).when(
+            token != "", F.regexp_extract(token, r"^[-+]?[0-9]+", 0).try_cast("bigint")
+        ).otherwise(spelled_number(s)))
+
+    return let(_strip_currency(F.regexp_replace(strip_ws(raw), ",", "")), body)
 
 
 def number_token(raw: Column) -> Column:
     """The number a dirty text holds, as text with an optional exponent; null when none."""
-    s = F.regexp_replace(strip_ws(raw), ",", "")
-    s = _strip_currency(F.regexp_replace(s, r"^\$", ""))
-    token = F.regexp_extract(s, _NUMBER_RE, 0)
-    return F.when(raw.isNull(), F.lit(None).cast("string")).when(token != "", token).otherwise(
-        spelled_number(s).cast("string")
-    )
+    def body(s):
+        return let(F.regexp_extract(s, _NUMBER_RE, 0), lambda token: F.when(s.isNull(), F.lit(None).cast("string"))
+                   .when(token != "", token).otherwise(spelled_number(s).cast("string")))
+
+    return let(_strip_currency(F.regexp_replace(F.regexp_replace(strip_ws(raw), ",", ""), r"^\$", "")), body)
 
 
 def clean_float(raw: Column, token: Column | None = None) -> Column:
     """Decimal-number text to a finite double, else null."""
-    d = (number_token(raw) if token is None else token).try_cast("double")
-    return F.when(d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d)
+    return let((number_token(raw) if token is None else token).try_cast("double"), lambda d: F.when(
+        d.isNull() | F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(d))
 
 
 def _decimal_parts(token: Column):
     pat = r"^([-+]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$"
-    sign = F.regexp_extract(token, pat, 1)
-    ip = F.regexp_extract(token, pat, 2)
-    fp = F.regexp_extract(token, pat, 3)
     ex_text = F.regexp_extract(token, pat, 4)
     ex = F.when(ex_text == "", F.lit(0)).otherwise(
         F.when(F.length(F.regexp_replace(ex_text, r"^[-+]?0*", "")) > 4, F.lit(None)).otherwise(ex_text.try_cast("int"))
     )
-    scale = F.greatest(F.length(fp) - ex, F.lit(0))
-    return sign, ip, fp, ex, scale
+    fp = F.regexp_extract(token, pat, 3)
+    return F.struct(
+        F.regexp_extract(token, pat, 1).alias("sign"), F.regexp_extract(token, pat, 2).alias("ip"), fp.alias("fp"),
+        ex.alias("ex"), F.greatest(F.length(fp) - ex, F.lit(0)).alias("scale"),
+    )
 
 
 def clean_decimal(raw: Column, token: Column | None = None) -> Column:
@@ -107,19 +114,26 @@ def clean_decimal(raw: Column, token: Column | None = None) -> Column:
 
     Pass ``token`` (a column holding ``number_token(raw)``) to reuse a token computed once.
     """
-    token = number_token(raw) if token is None else token
-    sign, ip, fp, ex, scale = _decimal_parts(token)
-    ok = (ip != "") & ex.isNotNull() & (scale <= 9)
-    return F.when(ok, token.try_cast("decimal(38,9)"))
+    def body(token):
+        return let(_decimal_parts(token), lambda p: F.when(
+            (p["ip"] != "") & p["ex"].isNotNull() & (p["scale"] <= 9), token.try_cast("decimal(38,9)")))
+
+    return let(number_token(raw) if token is None else token, body)
 
 
 def clean_big_decimal(raw: Column, token: Column | None = None) -> Column:
     """Exact decimal text within BIGNUMERIC range and scale, as plain decimal text."""
-    token = number_token(raw) if token is None else token
-    sign, ip, fp, ex, scale = _decimal_parts(token)
-    digits = F.concat(ip, fp)
+    return let(_decimal_parts(number_token(raw) if token is None else token), _big_decimal_text)
+
+
+def _big_decimal_text(p: Column) -> Column:
+    return let(F.struct(F.concat(p["ip"], p["fp"]).alias("digits"), (F.length(p["ip"]) + p["ex"]).alias("point")),
+               lambda d: _big_decimal_digits(p, d["digits"], d["point"]))
+
+
+def _big_decimal_digits(p: Column, digits: Column, point: Column) -> Column:
+    sign, ip, ex, scale = p["sign"], p["ip"], p["ex"], p["scale"]
     n = F.length(digits)
-    point = F.length(ip) + ex
     int_part = (
         F.when(point <= 0, F.lit("0"))
         .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - n, F.lit(0)))))
@@ -130,17 +144,21 @@ def clean_big_decimal(raw: Column, token: Column | None = None) -> Column:
         .when(point >= n, F.lit(""))
         .otherwise(F.substring(digits, point + 1, n))
     )
-    int_part = F.regexp_replace(int_part, r"^0+(?=[0-9])", "")
     limit = F.lit(BIGNUMERIC_MAX_INT + BIGNUMERIC_MAX_FRAC)
-    in_range = (F.length(int_part) < 39) | (
-        (F.length(int_part) == 39) & (F.concat(int_part, F.rpad(frac, 38, "0")) <= limit)
-    )
-    ok = (ip != "") & ex.isNotNull() & (F.abs(ex) < 200) & (scale <= 38) & in_range
-    text = F.concat(
-        F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), int_part,
-        F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
-    )
-    return F.when(ok, text)
+
+    def body(parts):
+        int_part, frac = parts["i"], parts["f"]
+        in_range = (F.length(int_part) < 39) | (
+            (F.length(int_part) == 39) & (F.concat(int_part, F.rpad(frac, 38, "0")) <= limit)
+        )
+        ok = (ip != "") & ex.isNotNull() & (F.abs(ex) < 200) & (scale <= 38) & in_range
+        text = F.concat(
+            F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), int_part,
+            F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
+        )
+        return F.when(ok, text)
+
+    return let(F.struct(F.regexp_replace(int_part, r"^0+(?=[0-9])", "").alias("i"), frac.alias("f")), body)
 
 
 TRUE_WORDS = ("true", "1", "t", "yes", "y")
@@ -149,5 +167,4 @@ FALSE_WORDS = ("false", "0", "f", "no", "n")
 
 def clean_boolean(raw: Column) -> Column:
     """Yes/no style text to boolean, else null."""
-    s = F.lower(strip_ws(raw))
-    return F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False))
+    return let(F.lower(strip_ws(raw)), lambda s: F.when(s.isin(*TRUE_WORDS), F.lit(True)).when(s.isin(*FALSE_WORDS), F.lit(False)))

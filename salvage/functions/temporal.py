@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salvage.functions.bind import let
 from salvage.functions.text import strip_ws, utc_iso
 
 # Date (extended, basic or week form), optional T/space and time, fraction, offset.
@@ -24,13 +25,21 @@ def _g(s: Column, i: int) -> Column:
 
 def parse_timestamp(raw: Column) -> Column:
     """ISO-8601 text to an instant; no zone means UTC; invalid dates, bare years and words give null."""
-    s = strip_ws(raw)
-    ok = s.rlike(_TS_RE)
-    year = _g(s, 1)
-    month = F.when(_g(s, 2) != "", _g(s, 2)).otherwise(_g(s, 4))
-    day = F.when(_g(s, 3) != "", _g(s, 3)).otherwise(_g(s, 5))
-    week, wday = _g(s, 6), _g(s, 7)
-    hour, minute, second, frac, zone = _g(s, 8), _g(s, 9), _g(s, 10), _g(s, 11), _g(s, 12)
+    return let(strip_ws(raw), _parse_stripped)
+
+
+def _parse_stripped(s: Column) -> Column:
+    groups = F.struct(*[_g(s, i).alias(f"g{i}") for i in range(1, 13)])
+    return let(groups, lambda g: _parse_groups(s.rlike(_TS_RE), g))
+
+
+def _parse_groups(ok: Column, g: Column) -> Column:
+    """Assemble the instant from the pattern's groups (fields g1..g12 of ``g``)."""
+    year = g["g1"]
+    month = F.when(g["g2"] != "", g["g2"]).otherwise(g["g4"])
+    day = F.when(g["g3"] != "", g["g3"]).otherwise(g["g5"])
+    week, wday = g["g6"], g["g7"]
+    hour, minute, second, frac, zone = g["g8"], g["g9"], g["g10"], g["g11"], g["g12"]
     has_time = hour != ""
     # A numeric offset needs a time of day; a bare trailing Z is UTC.
     zone_ok = (zone == "") | (zone == "Z") | has_time
@@ -40,10 +49,9 @@ def parse_timestamp(raw: Column) -> Column:
         F.date_sub(jan4, F.weekday(jan4)),
         (week.try_cast("int") - 1) * 7 + F.coalesce(F.when(wday != "", wday.try_cast("int")), F.lit(1)) - 1,
     )
-    week_ok = (week.try_cast("int") >= 1) & (F.weekofyear(week_date) == week.try_cast("int"))
-    date_text = F.when(week != "", F.when(week_ok, F.date_format(week_date, "yyyy-MM-dd"))).otherwise(
-        F.concat_ws("-", year, month, day)
-    )
+    date_text = let(week_date, lambda wd: F.when(week != "", F.when(
+        (week.try_cast("int") >= 1) & (F.weekofyear(wd) == week.try_cast("int")), F.date_format(wd, "yyyy-MM-dd")
+    )).otherwise(F.concat_ws("-", year, month, day)))
     zone_digits = F.regexp_replace(zone, ":", "")
     off_min = F.when(F.length(zone_digits) == 5, F.substring(zone_digits, 4, 2)).otherwise(F.lit("00"))
     off = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(
@@ -70,12 +78,14 @@ _YMD_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 
 def parse_ymd(raw: Column) -> Column:
     """Strict year-month-day text (one or two digits for month and day) to a date."""
-    s = strip_ws(raw)
-    text = F.concat_ws(
-        "-", F.regexp_extract(s, _YMD_RE, 1), F.lpad(F.regexp_extract(s, _YMD_RE, 2), 2, "0"),
-        F.lpad(F.regexp_extract(s, _YMD_RE, 3), 2, "0"),
-    )
-    return F.when(s.rlike(_YMD_RE), F.try_to_date(text, "yyyy-MM-dd"))
+    def body(s):
+        text = F.concat_ws(
+            "-", F.regexp_extract(s, _YMD_RE, 1), F.lpad(F.regexp_extract(s, _YMD_RE, 2), 2, "0"),
+            F.lpad(F.regexp_extract(s, _YMD_RE, 3), 2, "0"),
+        )
+        return F.when(s.rlike(_YMD_RE), F.try_to_date(text, "yyyy-MM-dd"))
+
+    return let(strip_ws(raw), body)
 
 
 def clean_date(raw: Column) -> Column:
@@ -90,11 +100,13 @@ def clean_datetime(raw: Column) -> Column:
 
 def datetime_text(raw: Column) -> Column:
     """The date-time of ``clean_datetime`` as ISO text without zone."""
-    ts = parse_timestamp(raw)
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNotNull(), F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac))
-    ))
+    def body(ts):
+        frac = F.date_format(ts, "SSSSSS")
+        return F.when(ts.isNotNull(), F.concat(
+            F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac))
+        ))
+
+    return let(parse_timestamp(raw), body)
 
 
 _TIME_RE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,6}))?$"
@@ -102,14 +114,16 @@ _TIME_RE = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,6}))?$"
 
 def clean_time(raw: Column) -> Column:
     """Time-of-day text as HH:MM:SS, plus six fraction digits when the fraction is not zero."""
-    s = strip_ws(raw)
-    h, m, sec, frac = (F.regexp_extract(s, _TIME_RE, i) for i in (1, 2, 3, 4))
-    ok = s.rlike(_TIME_RE) & (h.try_cast("int") < 24) & (m.try_cast("int") < 60) & (sec.try_cast("int") < 60)
-    frac6 = F.rpad(frac, 6, "0")
-    return F.when(ok, F.concat(
-        F.lpad(h, 2, "0"), F.lit(":"), F.lpad(m, 2, "0"), F.lit(":"), F.lpad(sec, 2, "0"),
-        F.when((frac == "") | (frac6 == "000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac6)),
-    ))
+    def body(s):
+        h, m, sec, frac = (F.regexp_extract(s, _TIME_RE, i) for i in (1, 2, 3, 4))
+        ok = s.rlike(_TIME_RE) & (h.try_cast("int") < 24) & (m.try_cast("int") < 60) & (sec.try_cast("int") < 60)
+        frac6 = F.rpad(frac, 6, "0")
+        return F.when(ok, F.concat(
+            F.lpad(h, 2, "0"), F.lit(":"), F.lpad(m, 2, "0"), F.lit(":"), F.lpad(sec, 2, "0"),
+            F.when((frac == "") | (frac6 == "000000"), F.lit("")).otherwise(F.concat(F.lit("."), frac6)),
+        ))
+
+    return let(strip_ws(raw), body)
 
 
 def ambiguous_time(raw: Column) -> Column:

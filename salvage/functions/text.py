@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salvage.functions.bind import let
+
 # Characters that Python's str.strip() treats as white space.
 WS_CLASS = r"[\s\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
@@ -52,11 +54,14 @@ def utc_iso(ts: Column) -> Column:
 
     Needs the session time zone to be UTC (see ``salvage.session``).
     """
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    frac = F.date_format(ts, "SSSSSS")
-    return F.when(ts.isNull(), F.lit(None)).otherwise(
-        F.concat(base, F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
-    )
+    def body(t):
+        base = F.date_format(t, "yyyy-MM-dd'T'HH:mm:ss")
+        frac = F.date_format(t, "SSSSSS")
+        return F.when(t.isNull(), F.lit(None)).otherwise(
+            F.concat(base, F.when(frac == "000000", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("Z"))
+        )
+
+    return let(ts, body)
 
 
 def remove_controls(c: Column, keep_tab_lf_cr: bool) -> Column:

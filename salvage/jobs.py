@@ -588,7 +588,7 @@ def direct_replay(spark: SparkSession, root: str) -> DataFrame:
     df, reg = _strict_payloads(spark, root)
     df = df.filter(triage.is_operational_insert_error(F.col("error_type"), F.col("error_message")))
     df = R.project_to_schema(df, reg)
-    errs = R.per_target(reg, lambda t: F.concat(V.per_key(t, [V.type_errors_of]), V.per_key(t, [V.shape_errors_of])), R.NONE)
+    errs = R.per_target(reg, lambda t: F.concat(V.per_key(t, [V.type_errors_of]), V.per_key(t, [V.shape_errors_of])), R.none())
     fits = F.col(PAYLOAD).isNotNull() & (F.size(errs) == 0)
     return df.select(
         "dlq_id", "target_table", F.coalesce(fits, F.lit(False)).alias("fits"),
