@@ -423,18 +423,7 @@ from salvage.operators import upsert as U
 from salvage.operators import validate as V
 
 
-def repair_context(df: DataFrame) -> DataFrame:
-    """Columns every repair stage reads: payload map, notes, error type and message, failure time."""
-    return df.select(
-        "*",
-        F.from_json(F.col("recovered.text"), "map<string,string>").alias(RAW_TEXTS),
-        F.array().cast("array<string>").alias("notes"),
-        upper_type(F.col("error_type")).alias("E"),
-        lower_msg(F.col("error_message")).alias("M"),
-        strip_ws(F.coalesce(F.col("error_message"), F.lit(""))).alias("MSG"),
-        utc_iso(F.col("failed_timestamp")).alias("fts"),
-        F.date_format(F.col("failed_timestamp"), "yyyy-MM-dd").alias("fts_date"),
-    )
+repair_context = R.repair_context
 
 
 def repair_input(spark: SparkSession, root: str):
@@ -595,3 +584,105 @@ def direct_replay(spark: SparkSession, root: str) -> DataFrame:
         F.when(fits, F.lit("REPLAY")).alias("decision"),
         F.when(fits, F.lit("operational_error_direct_merge_attempt")).alias("fix_applied"),
     )
+
+
+# ---- parked change events ------------------------------------------------------------------
+
+def _parked(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible rows that triage parks as change events, with their payload as text and map.
+
+    The payload is the recovered object, or the raw message under
+    ``_raw_original_message`` when nothing can be recovered.
+    """
+    t = _triaged(spark, root).filter(F.col("route") == "cdc")
+    rec = recover.recover_text(F.col("original_message"), DEPLOYMENT)
+    fallback = F.to_json(F.struct(F.col("original_message").alias("_raw_original_message")), {"ignoreNullFields": "false"})
+    t = t.withColumn("payload_text", F.coalesce(F.when(rec["text"].isNotNull(), F.to_json(J.object_map(rec["text"]))), fallback))
+    return t.withColumn("payload", J.object_map(F.col("payload_text")))
+
+
+def cdc_extract(spark: SparkSession, root: str) -> DataFrame:
+    return cdc.cdc_extract(_parked(spark, root), DEPLOYMENT).select(
+        "dlq_id", "merge_key_value", "event_id", "operation", "event_version", "event_timestamp", "payload_hash", "pending_key"
+    )
+
+
+def cdc_pending_upsert(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    incoming = cdc.incoming_rows(cdc.cdc_extract(_parked(spark, root), DEPLOYMENT), DEPLOYMENT)
+    return cdc.cdc_pending_upsert(read_table(spark, root, "cdc_pending"), incoming, DEPLOYMENT)
+
+
+# ---- whole recovery runs ---------------------------------------------------------------------
+
+from salvage.plans import drain as DR
+from salvage.plans import replay as RP
+
+
+def _contents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Current content of the destinations that have a content table."""
+    return {"events": read_table(spark, root, "target_events"), "orders_v2": read_table(spark, root, "target_orders")}
+
+
+def plan_run(spark: SparkSession, root: str, contents: dict[str, DataFrame] | None = None, with_store: bool = False):
+    """The recovery run over the tables under ``root``: (run, deduplicated dead letters)."""
+    use_utc(spark)
+    dlq = _dlq(spark, root)
+    store = read_table(spark, root, "cdc_pending") if with_store else None
+    run = RP.plan_run(
+        spark, dlq, read_table(spark, root, "target_fields"), read_table(spark, root, "field_rules"),
+        _contents(spark, root) if contents is None else contents, DEPLOYMENT, pending_store=store,
+    )
+    return run, dlq
+
+
+def dry_run_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    run, _ = plan_run(spark, root)
+    return run.outcomes.select("dlq_id", "decision", "fix_applied", "discard_reason", "target_table", "manual")
+
+
+def run_counters(spark: SparkSession, root: str) -> DataFrame:
+    return plan_run(spark, root)[0].counters
+
+
+def preview_fixes(spark: SparkSession, root: str) -> DataFrame:
+    return plan_run(spark, root)[0].audit
+
+
+def fix_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    old = sinks.evolve_audit(read_table(spark, root, "fix_audit"))
+    return old.unionByName(plan_run(spark, root)[0].audit)
+
+
+def replay_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    run, dlq = plan_run(spark, root, with_store=True)
+    return RP.mark(dlq, run, DEPLOYMENT)
+
+
+def drain_dead_letter_backlog(spark: SparkSession, root: str) -> DataFrame:
+    run, dlq = plan_run(spark, root)
+    numbers = DR.run_numbers(triage.eligible_rows(dlq, DEPLOYMENT), DEPLOYMENT.batch_size)
+    return DR.drain_counters(run.outcomes, numbers)
+
+
+def isolate_failed_writes(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    rows = _routed(spark, root).filter(F.col("target_table").isNotNull()).select("dlq_id", "target_table")
+    failures = marks.retry_policy(read_table(spark, root, "write_failures"), _dlq(spark, root), DEPLOYMENT)
+    j = rows.join(failures.select("dlq_id", "kind", "decision", "reason"), "dlq_id", "left")
+    accepted = F.col("kind").isNull()
+    return j.select(
+        "dlq_id", "target_table", accepted.alias("accepted"), "kind",
+        F.when(accepted, F.lit("WRITTEN")).otherwise(F.col("decision")).alias("decision"), "reason",
+    )
+
+
+def resume_run(spark: SparkSession, root: str, written: dict[str, DataFrame]) -> DataFrame:
+    """Finish a run that stopped after writing its destinations: re-plan against them and mark.
+
+    ``written`` maps each destination's short name to its content as the
+    stopped run left it. Re-merging the same latest payloads changes nothing,
+    and the unmarked dead letters get the outcomes they would have had.
+    """
+    run, dlq = plan_run(spark, root, contents=written, with_store=True)
+    return RP.mark(dlq, run, DEPLOYMENT)

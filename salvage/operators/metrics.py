@@ -113,11 +113,11 @@ def cdc_pending_aging(store: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def run_counters(outcomes: DataFrame) -> DataFrame:
-    """The run's counters from its outcome rows, one row of ten counts."""
+def run_counters(outcomes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The run's counters from its outcome rows: one row of ten counts (per ``by`` group)."""
     d = F.col("decision")
     manual = F.col("manual")
-    return outcomes.agg(
+    return outcomes.groupBy(*by).agg(
         F.count(F.lit(1)).alias("fetched"),
         F.count_if(d == "FIX_ONLY").alias("fixed_only"),
         F.count_if(d.isin("REPLAY", "REQUEUED_TO_INPUT_TOPIC")).alias("replayed"),
