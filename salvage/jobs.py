@@ -686,3 +686,31 @@ def resume_run(spark: SparkSession, root: str, written: dict[str, DataFrame]) ->
     """
     run, dlq = plan_run(spark, root, contents=written, with_store=True)
     return RP.mark(dlq, run, DEPLOYMENT)
+
+
+# ---- streams -----------------------------------------------------------------------------------
+
+from salvage.session import ensure_checkpoint_dir, scratch_path
+from salvage.streaming import counter_stream, triage_stream
+
+
+def stream_triage_dead_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Triage the dead-letter table read as a stream; returns what the sink holds at the end."""
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    work = scratch_path(spark, "stream-triage")
+    triage_stream.run_triage_stream(
+        spark, root, f"{work}/out", f"{work}/checkpoint", DEPLOYMENT, file_pattern="dead_letters.parquet",
+    )
+    return spark.read.schema(", ".join(f"{c} {t}" for c, t in (
+        ("dlq_id", "string"), ("route", "string"), ("decision", "string"), ("reason", "string"), ("retry_count_after", "bigint"),
+    ))).parquet(f"{work}/out")
+
+
+def stream_counter_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """The counter chart kept by the streaming job over the run_metrics table read as a stream."""
+    use_utc(spark)
+    ensure_checkpoint_dir(spark)
+    work = scratch_path(spark, "stream-counters")
+    counter_stream.run_counter_stream(spark, root, f"{work}/out", f"{work}/checkpoint", file_pattern="run_metrics.parquet")
+    return counter_stream.current_timeline(spark.read.schema(counter_stream.OUTPUT_SCHEMA).parquet(f"{work}/out"))
