@@ -129,3 +129,15 @@ def run_counters(outcomes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.count_if(F.col("merge_failed")).alias("merge_failed"),
         F.count_if(F.col("failed")).alias("failed"),
     )
+
+
+# The counter timeline in plain SQL over a table named run_metrics (180-second buckets from the epoch).
+COUNTER_TIMELINE_SQL = """
+WITH samples AS (SELECT DISTINCT run_id, ts, metric, value FROM run_metrics),
+per_run AS (
+    SELECT metric, make_timestamp(CAST(floor(epoch_us(ts) / 180000000) * 180000000 AS BIGINT)) AS bucket_start,
+           run_id, max(value) AS v
+    FROM samples GROUP BY 1, 2, 3
+)
+SELECT metric, bucket_start, CAST(sum(v) AS BIGINT) AS value FROM per_run GROUP BY 1, 2
+"""

@@ -70,7 +70,7 @@ def _outcome(df: DataFrame, decision, fix, reason, target, manual, retry_after=N
 
 def empty_content(spark: SparkSession, t: targets.Target) -> DataFrame:
     """An empty destination table with the declared column types."""
-    return spark.createDataFrame([], ", ".join(f"`{f.name}` {U.spark_type(f)}" for f in t.fields))
+    return spark.range(0).select(*[F.lit(None).cast(U.spark_type(f)).alias(f.name) for f in t.fields])
 
 
 def parked_payloads(rows: DataFrame) -> DataFrame:

@@ -66,3 +66,12 @@ def scan_dead_letters(df: DataFrame, id_column: str = "dlq_id") -> DataFrame:
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
     return scan_dead_letters(read_table(spark, root, "dead_letters"))
+
+
+# The envelope scan in plain SQL over a table named dead_letters: one row per delivered row id.
+SCAN_DEAD_LETTERS_SQL = """
+SELECT DISTINCT dlq_id, original_message, error_type, error_message, error_details, failed_timestamp,
+       pipeline_job_id, retry_count, table_name, reprocessed, reprocessed_timestamp, decision, fix_applied,
+       discard_reason
+FROM dead_letters
+"""
