@@ -21,6 +21,7 @@ from salvage.functions.text import norm_type, ts_lit
 from salvage.policy import CDC_TYPES, TRANSPORT_TYPES, Policy
 from salvage.session import materialize, use_utc
 from salvage.sources.tables import dead_letters, read_table
+from salvage.sources.tables import scan_dead_letters as scan_envelope
 
 # Policy of the deployment: project, default dataset and table, merge keys, retry topic, run time.
 DEPLOYMENT = Policy(
@@ -40,7 +41,10 @@ def _dlq(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _eligible(spark: SparkSession, root: str) -> DataFrame:
-    return triage.eligible_rows(_dlq(spark, root), DEPLOYMENT)
+    # Copies of a row are identical, so eligibility can be decided before the
+    # copies are collapsed: the filter then reaches the Parquet scan.
+    use_utc(spark)
+    return scan_envelope(triage.eligible_rows(read_table(spark, root, "dead_letters"), DEPLOYMENT))
 
 
 # ---- scan, eligibility, batch ---------------------------------------------------------------

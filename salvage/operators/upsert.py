@@ -124,7 +124,11 @@ def _merge(target: DataFrame, rows: DataFrame, t: Target, patch: bool) -> DataFr
         else:
             updated.append(F.col(n))
     kept = joined.select(*updated)
-    inserts = p.join(target.select(F.col(k).alias("_tk")).distinct(), F.col(f"p_{k}") == F.col("_tk"), "left_anti")
+    # Payload keys that found a row, taken from the same join: the target's
+    # keys are never shuffled on their own, and when the payloads are small
+    # enough to broadcast the target is not shuffled at all.
+    found = joined.filter(matched).select(F.col(f"p_{k}").alias("_found")).distinct()
+    inserts = p.join(found, F.col(f"p_{k}") == F.col("_found"), "left_anti")
     inserts = inserts.select(*[(F.col(f"p_{n}") if n in names else F.lit(None).cast(dict(target.dtypes)[n])).alias(n) for n in target.columns])
     return kept.unionByName(inserts)
 

@@ -59,9 +59,11 @@ def scan_dead_letters(df: DataFrame, id_column: str = "dlq_id") -> DataFrame:
     for name, typ in DLQ_COLUMNS:
         src = id_column if name == "dlq_id" else name
         cols.append(F.col(src).alias(name) if src in df.columns else F.lit(None).cast(typ).alias(name))
-    # Rows sharing a row id are exact copies, so a hash distinct (partial
-    # aggregation map-side) removes them without sorting the messages.
-    return df.select(*cols).distinct()
+    # Rows sharing a row id are exact copies, so de-duplicating on the id
+    # alone is enough: the hash aggregate keys on 16 characters instead of
+    # hashing every message, and keeps one copy map-side before the shuffle.
+    # Storing the table bucketed by dlq_id removes that shuffle altogether.
+    return df.select(*cols).dropDuplicates(["dlq_id"])
 
 
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
