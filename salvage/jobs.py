@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 from salvage.functions import json as J
 from salvage.functions import numbers as N
 from salvage.functions import temporal as TM
-from salvage.operators import cdc, marks, metrics, recover, sinks, targets, triage
+from salvage.functions.payload import PAYLOAD
 from salvage.functions.text import norm_type, ts_lit
+from salvage.operators import cdc, marks, metrics, recover, sinks, targets, triage
+from salvage.operators import repair as R
+from salvage.operators import upsert as U
+from salvage.operators import validate as V
+from salvage.plans import drain as DR
+from salvage.plans import replay as RP
 from salvage.policy import CDC_TYPES, TRANSPORT_TYPES, Policy
-from salvage.session import materialize, use_utc
+from salvage.session import ensure_checkpoint_dir, materialize, scratch_path, use_utc
 from salvage.sources.tables import dead_letters, read_table
 from salvage.sources.tables import scan_dead_letters as scan_envelope
+from salvage.streaming import counter_stream, triage_stream
 
 # Policy of the deployment: project, default dataset and table, merge keys, retry topic, run time.
 DEPLOYMENT = Policy(
@@ -420,12 +427,6 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- repair stages -----------------------------------------------------------------------------
 
-from salvage.functions.payload import PAYLOAD, RAW_TEXTS
-from salvage.functions.text import lower_msg, strip_ws, upper_type, utc_iso
-from salvage.operators import repair as R
-from salvage.operators import upsert as U
-from salvage.operators import validate as V
-
 
 repair_context = R.repair_context
 
@@ -619,9 +620,6 @@ def cdc_pending_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- whole recovery runs ---------------------------------------------------------------------
 
-from salvage.plans import drain as DR
-from salvage.plans import replay as RP
-
 
 def _contents(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Current content of the destinations that have a content table."""
@@ -694,9 +692,6 @@ def resume_run(spark: SparkSession, root: str, written: dict[str, DataFrame]) ->
 
 # ---- streams -----------------------------------------------------------------------------------
 
-from salvage.session import ensure_checkpoint_dir, scratch_path
-from salvage.streaming import counter_stream, triage_stream
-
 
 def stream_triage_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Triage the dead-letter table read as a stream; returns what the sink holds at the end."""

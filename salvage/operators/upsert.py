@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salvage.functions import numbers as N
 from salvage.functions import temporal as TM
 from salvage.functions.json import kind, variant_text
-from salvage.functions.payload import PAYLOAD, blank, get, text
+from salvage.functions.payload import blank, get, text
 from salvage.operators.repair import per_target
 from salvage.operators.targets import Field, Target
 
