@@ -141,3 +141,24 @@ per_run AS (
 )
 SELECT metric, bucket_start, CAST(sum(v) AS BIGINT) AS value FROM per_run GROUP BY 1, 2
 """
+
+
+# The aging of parked change events in plain SQL over a table named cdc_pending, as of 2024-04-01T00:00:00Z.
+CDC_PENDING_AGING_SQL = """
+WITH aged AS (
+    SELECT *, CASE
+        WHEN created_at IS NULL THEN 'unknown'
+        WHEN TIMESTAMP '2024-04-01 00:00:00' - created_at < INTERVAL 1 DAY THEN 'under_1d'
+        WHEN TIMESTAMP '2024-04-01 00:00:00' - created_at < INTERVAL 7 DAY THEN '1d_to_7d'
+        ELSE 'over_7d' END AS bucket
+    FROM cdc_pending
+)
+SELECT status, error_type, target_table, bucket,
+       CAST(count(*) AS BIGINT) AS events,
+       CAST(count(DISTINCT merge_key_value) AS BIGINT) AS keys,
+       min(created_at) AS oldest,
+       CAST(max(retry_count) AS BIGINT) AS max_retry,
+       CAST(count(*) FILTER (WHERE operation IS NULL) AS BIGINT) AS no_operation,
+       CAST(count(*) FILTER (WHERE event_version IS NULL) AS BIGINT) AS no_version
+FROM aged GROUP BY status, error_type, target_table, bucket
+"""

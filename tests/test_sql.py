@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from salvage import jobs
-from salvage.operators.metrics import COUNTER_TIMELINE_SQL
+from salvage.operators.metrics import CDC_PENDING_AGING_SQL, COUNTER_TIMELINE_SQL
 from salvage.sources.tables import SCAN_DEAD_LETTERS_SQL
 
 
@@ -50,3 +50,10 @@ def test_counter_timeline_matches_sql(spark, folder):
 
 def test_scan_dead_letters_matches_sql(spark, folder):
     same(jobs.scan_dead_letters(spark, folder), duck(folder, ["dead_letters"], SCAN_DEAD_LETTERS_SQL), ["dlq_id"])
+
+
+def test_cdc_pending_aging_matches_sql(spark, folder):
+    same(
+        jobs.cdc_pending_aging(spark, folder), duck(folder, ["cdc_pending"], CDC_PENDING_AGING_SQL),
+        ["status", "error_type", "target_table", "bucket"],
+    )
