@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 # Texts of these characters only can be cut wherever a letter is followed by something else or a space
 # follows a non-space: no combining marks, no number letters, no white space but blanks and line ends.
-PLAIN = re.compile(r"[ \n!-~À-ɏ]*")
-PIECE = re.compile(r"[ \n]*(?:[^\W\d_]+|[^ \n\w]+[^\W\d_]*|[\d_]+[^\W\d_]*)|[ \n]+")
+PLAIN = re.compile(r"[ \n!-~À-įı-ɏ]*")
+WORD = r"(?:[^\W\d_]+|[^ \n\w]+[^\W\d_]*|[\d_]+[^\W\d_]*)"
+PIECE, PIECE_WITH_BLANKS = re.compile(WORD), re.compile(rf"[ \n]*{WORD}|[ \n]+")
 #: Words whose ids one Python worker keeps; at about 150 bytes each.
 KEPT_WORDS = 600_000
 #: Texts that are cut into words at a time.
@@ -40,12 +41,15 @@ class WordEncoder:
         steps = config.get("pre_tokenizer") or {}
         steps = steps.get("pretokenizers", [steps])
         self.by_word = any(s.get("type") == "ByteLevel" for s in steps) and not any(s.get("add_prefix_space") for s in steps)
+        spaced, joined, upper, lower = self._ids([" a\n b ", "a", "A", "b"])
+        # Tokenizers that ignore case and blanks have fewer distinct words to look up.
+        self.folds_case, self.pieces = upper == joined, PIECE if spaced == joined + lower else PIECE_WITH_BLANKS
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for at in range(0, len(texts), SLICE):
-            cut = [PIECE.findall(t) if self._is_plain(t) else None for t in texts[at:at + SLICE]]
+            cut = [self.pieces.findall(t.lower() if self.folds_case else t) if self._is_plain(t) else None for t in texts[at:at + SLICE]]
             self._learn(set().union(*(c for c in cut if c is not None)))
             for text, pieces in zip(texts[at:at + SLICE], cut):
                 yield self._ids([text])[0] if pieces is None else b"".join(map(self.words.__getitem__, pieces))
