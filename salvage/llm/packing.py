@@ -22,7 +22,7 @@ from salvage.llm.encoding import SharedTokenizer
 #: Documents packed together. Each group leaves at most about one sequence part empty.
 GROUP = 8192
 #: Fillings tried per group before the best packing so far is taken.
-SEARCH_STEPS = 20_000
+SEARCH_STEPS = 5_000
 CUT = "doc_id long, pack_group long, n_ids long, crcs array<long>"
 PLACED = "doc_id long, n_ids long, crcs array<long>, first_full long, tail_sequence long, tail_offset long"
 
