@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salvage.llm import packing, records, simhash, token_counts
+from salvage.llm import mixing, neighbours, packing, passages, quality, records, simhash, token_counts, toxicity
 from salvage.llm.encoding import SharedTokenizer
 from salvage.session import ensure_checkpoint_dir, scratch_path
 from salvage.sources.tables import read_table
@@ -49,3 +50,30 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = read_table(spark, root, "documents")
     return token_counts.count_tokens(docs, tokenizer(spark, "byte_bpe_50k.json"), scratch_path(spark, "token-cache"), CONTEXT)
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's quality, learned from the labelled ones."""
+    return quality.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def score_document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document's toxicity, learned from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Find the five nearest vectors of every fiftieth one."""
+    ensure_checkpoint_dir(spark)
+    return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Give every document its place in a mix where large sources count for less than their size."""
+    placed = mixing.mix(read_table(spark, root, "documents").select("doc_id", "source"))
+    return placed.select("doc_id", "source", "mix_position", "mix_slot", "mix_phase")
+
+
+def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find every passage of 50 words or more that an earlier document holds too."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))
