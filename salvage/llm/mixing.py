@@ -115,18 +115,16 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key:
     targets |= {i: weights[r.source] for i, r in enumerate(large, 1) if weights and r.source in weights}
     phases = plan({i: -(-n // BLOCK) for i, n in counts.items()}, targets)
 
-    spark = docs.sparkSession
+    spark, columns = docs.sparkSession, docs.columns
+    docs = docs.select(F.struct("*").alias("mix_document"), F.col(key).alias("mix_key"), F.xxhash64(order).alias("mix_hash"), F.col(order).alias("mix_order"))
     streams = spark.createDataFrame([(r.source, i, -(-r["count"] // NUMBERED)) for i, r in enumerate(large, 1)], "mix_source string, mix_stream int, mix_parts int")
     # Numbering a source's rows in parts keeps a large source from landing in one task.
-    known = docs.join(F.broadcast(streams), F.col(key).eqNullSafe(F.col("mix_source")), "left").drop("mix_source")
-    known = known.withColumn("mix_stream", F.coalesce("mix_stream", F.lit(0))).withColumn("mix_hash", F.xxhash64(order))
-    known = known.withColumn("mix_part", F.pmod("mix_hash", F.coalesce("mix_parts", F.lit(max(1, -(-rest // NUMBERED))))))
-    parts = docs.select(key, order).join(F.broadcast(streams), F.col(key).eqNullSafe(F.col("mix_source")), "left").select(
-        F.coalesce("mix_stream", F.lit(0)).alias("in_stream"),
-        F.pmod(F.xxhash64(order), F.coalesce("mix_parts", F.lit(max(1, -(-rest // NUMBERED))))).alias("in_part"))
+    known = docs.join(F.broadcast(streams), F.col("mix_key").eqNullSafe(F.col("mix_source")), "left")
+    known = known.withColumn("mix_stream", F.coalesce("mix_stream", F.lit(0))).withColumn("mix_part", F.pmod("mix_hash", F.coalesce("mix_parts", F.lit(max(1, -(-rest // NUMBERED))))))
+    parts = known.select(F.col("mix_stream").alias("in_stream"), F.col("mix_part").alias("in_part"))
     before = Window.partitionBy("in_stream").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.groupBy("in_stream", "in_part").count().withColumn("mix_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    within = Window.partitionBy("mix_stream", "mix_part").orderBy("mix_hash", order)
+    within = Window.partitionBy("mix_stream", "mix_part").orderBy("mix_hash", "mix_order")
     numbered = known.withColumn("mix_row", F.row_number().over(within) - 1).join(
         offsets, (F.col("mix_stream") == F.col("in_stream")) & (F.col("mix_part") == F.col("in_part")))
 
@@ -145,7 +143,7 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key:
     row = F.col("mix_before") + F.col("mix_row")
     placed = numbered.withColumn("mix_row", row).withColumn("mix_place", place("mix_stream", F.floor(F.col("mix_row") / BLOCK)))
     return placed.select(
-        *(docs[c] for c in docs.columns), F.col("mix_place.slot").alias("mix_slot"), F.col("mix_place.phase").alias("mix_phase"),
+        *(F.col("mix_document")[c].alias(c) for c in columns), F.col("mix_place.slot").alias("mix_slot"), F.col("mix_place.phase").alias("mix_phase"),
         (F.col("mix_place.slot") * BLOCK + F.col("mix_row") % BLOCK).alias("mix_position"))
 
 
