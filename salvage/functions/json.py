@@ -87,16 +87,31 @@ def map_json(m: Column) -> Column:
     return F.to_json(m)
 
 
+# A number with a point or an exponent, outside string literals.
+SPELLED_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
+
+
+def canonical_number(token: Column) -> Column:
+    """One text for each value: plain digits for an integer, else digits without outer zeros and an exponent."""
+    part = lambda i: F.regexp_extract(token, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$", i)
+    every = F.concat(part(2), part(3))
+    digits = F.regexp_replace(every, "^0+|0+$", "")
+    zeros = F.length(every) - F.length(F.regexp_replace(every, "0+$", ""))
+    power = F.coalesce(part(4).try_cast("int"), F.lit(0)) - F.length(part(3)) + zeros
+    plain = F.concat(part(1), digits, F.repeat(F.lit("0"), power))
+    return F.when(digits == "", F.lit("0")).when(power >= 0, plain).otherwise(F.concat(part(1), digits, F.lit("e"), power.cast("string")))
+
+
 def canonical_json(v: Column) -> Column:
     """Compact JSON text with sorted keys, equal exactly for equal JSON values.
 
-    Variants already sort keys, escape strings one way and print decimals
-    without trailing zeros. The one remaining spelling difference is a
-    floating-point integer such as ``2e3`` printing as ``2000.0``; it is
-    rewritten to the integer form outside string literals.
+    Variants sort keys and escape strings one way. Numbers with a point or an
+    exponent can be spelled in several ways; each is rewritten to one form.
     """
     text = F.to_json(v)
-    return F.regexp_replace(text, rf"({STRING_LITERAL})|(-?[0-9]+)\.0(?![0-9Ee])", "$1$2")
+    tokens = F.regexp_extract_all(text, F.lit(rf'{STRING_LITERAL}|{SPELLED_NUMBER}|[^"0-9-]+|-'), F.lit(0))
+    spelled = F.regexp_replace(text, STRING_LITERAL, "").rlike(r"[0-9][.eE]")
+    return F.when(spelled, F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(rf"^{SPELLED_NUMBER}$"), canonical_number(t)).otherwise(t)), "")).otherwise(text)
 
 
 def fingerprint(v: Column) -> Column:

@@ -99,9 +99,9 @@ def clean_float(raw: Column, token: Column | None = None) -> Column:
 def _decimal_parts(token: Column):
     pat = r"^([-+]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$"
     ex_text = F.regexp_extract(token, pat, 4)
-    ex = F.when(ex_text == "", F.lit(0)).otherwise(
-        F.when(F.length(F.regexp_replace(ex_text, r"^[-+]?0*", "")) > 4, F.lit(None)).otherwise(ex_text.try_cast("int"))
-    )
+    # Beyond a million the exponent only tells that the value is out of range, or zero.
+    far = F.when(ex_text.startswith("-"), -1_000_000).otherwise(1_000_000)
+    ex = F.when(ex_text == "", F.lit(0)).otherwise(F.coalesce(F.greatest(F.least(ex_text.try_cast("int"), F.lit(1_000_000)), F.lit(-1_000_000)), far))
     fp = F.regexp_extract(token, pat, 3)
     return F.struct(
         F.regexp_extract(token, pat, 1).alias("sign"), F.regexp_extract(token, pat, 2).alias("ip"), fp.alias("fp"),
@@ -116,7 +116,8 @@ def clean_decimal(raw: Column, token: Column | None = None) -> Column:
     """
     def body(token):
         return let(_decimal_parts(token), lambda p: F.when(
-            (p["ip"] != "") & p["ex"].isNotNull() & (p["scale"] <= 9), token.try_cast("decimal(38,9)")))
+            (p["ip"] != "") & F.concat(p["ip"], p["fp"]).rlike("^0+$"), F.lit(0).cast("decimal(38,9)")).when(
+            (p["ip"] != "") & (p["scale"] <= 9), token.try_cast("decimal(38,9)")))
 
     return let(number_token(raw) if token is None else token, body)
 
@@ -127,38 +128,25 @@ def clean_big_decimal(raw: Column, token: Column | None = None) -> Column:
 
 
 def _big_decimal_text(p: Column) -> Column:
-    return let(F.struct(F.concat(p["ip"], p["fp"]).alias("digits"), (F.length(p["ip"]) + p["ex"]).alias("point")),
-               lambda d: _big_decimal_digits(p, d["digits"], d["point"]))
+    """Plain text of a value given by its sign, digits and exponent."""
+    every = F.concat(p["ip"], p["fp"])
+    digits = F.regexp_replace(every, "^0+", "")
+    point = F.length(p["ip"]) + p["ex"] - (F.length(every) - F.length(digits))  # digits before the point; negative: zeros after it
+    fits = (point <= 39) & (p["scale"] <= 38)  # also bounds the zeros written below
+    return let(F.struct(digits.alias("digits"), point.alias("point")), lambda d: F.when(p["ip"] == "", F.lit(None).cast("string")).when(
+        d["digits"] == "", F.lit("0")).when(fits, _placed(p["sign"], d["digits"], d["point"])))
 
 
-def _big_decimal_digits(p: Column, digits: Column, point: Column) -> Column:
-    sign, ip, ex, scale = p["sign"], p["ip"], p["ex"], p["scale"]
-    n = F.length(digits)
-    int_part = (
-        F.when(point <= 0, F.lit("0"))
-        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), F.greatest(point - n, F.lit(0)))))
-        .otherwise(F.substring(digits, F.lit(1), point))
-    )
-    frac = (
-        F.when(point <= 0, F.concat(F.repeat(F.lit("0"), F.greatest(-point, F.lit(0))), digits))
-        .when(point >= n, F.lit(""))
-        .otherwise(F.substring(digits, point + 1, n))
-    )
-    limit = F.lit(BIGNUMERIC_MAX_INT + BIGNUMERIC_MAX_FRAC)
+def _placed(sign: Column, digits: Column, point: Column) -> Column:
+    whole = F.when(point <= 0, F.lit("0")).otherwise(F.rpad(F.substring(digits, F.lit(1), point), point, F.lit("0")))
+    part = F.when(point <= 0, F.concat(F.repeat(F.lit("0"), -point), digits)).otherwise(F.substring(digits, point + 1, F.length(digits)))
+    largest = F.lit(BIGNUMERIC_MAX_INT + BIGNUMERIC_MAX_FRAC)
 
-    def body(parts):
-        int_part, frac = parts["i"], parts["f"]
-        in_range = (F.length(int_part) < 39) | (
-            (F.length(int_part) == 39) & (F.concat(int_part, F.rpad(frac, 38, "0")) <= limit)
-        )
-        ok = (ip != "") & ex.isNotNull() & (F.abs(ex) < 200) & (scale <= 38) & in_range
-        text = F.concat(
-            F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), int_part,
-            F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
-        )
-        return F.when(ok, text)
+    def written(n: Column) -> Column:
+        fits = (F.length(n["whole"]) < 39) | (F.concat(n["whole"], F.rpad(n["part"], 38, "0")) <= largest)
+        return F.when(fits, F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), n["whole"], F.when(n["part"] == "", F.lit("")).otherwise(F.concat(F.lit("."), n["part"]))))
 
-    return let(F.struct(F.regexp_replace(int_part, r"^0+(?=[0-9])", "").alias("i"), frac.alias("f")), body)
+    return let(F.struct(whole.alias("whole"), part.alias("part")), written)
 
 
 TRUE_WORDS = ("true", "1", "t", "yes", "y")

@@ -130,7 +130,7 @@ def parse_payloads(spark: SparkSession, root: str) -> DataFrame:
     raw = F.col("original_message")
     v = J.strict_json(raw)
     err = J.parse_error(raw, v)
-    return _dlq(spark, root).select("dlq_id", F.when(err.isNull(), F.to_json(v)).alias("payload"), err.alias("parse_error"))
+    return _dlq(spark, root).select("dlq_id", F.when(err.isNull(), raw).alias("payload"), err.alias("parse_error"))
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
@@ -334,30 +334,25 @@ def retry_policy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mark_retry_pending(spark: SparkSession, root: str) -> DataFrame:
+    """Count the failed attempt of rows to be retried; they stay as eligible as they were."""
     dlq = _dlq(spark, root)
-    rp = marks.retry_policy(read_table(spark, root, "write_failures"), dlq, DEPLOYMENT).filter(F.col("decision") == "RETRY_PENDING")
-    out = rp.select(
-        "dlq_id", "decision", F.lit("retry_pending_after_merge_failure").alias("fix_applied"), F.col("reason").alias("discard_reason"),
-        F.lit(False).alias("terminal"), F.col("retry_count_after"),
-    )
-    return marks.apply_marks(dlq, out, DEPLOYMENT)
+    failed = marks.retry_policy(read_table(spark, root, "write_failures"), dlq, DEPLOYMENT)
+    return marks.mark_retry_pending(dlq, failed.where("decision = 'RETRY_PENDING'"))
 
 
 def mark_terminal(spark: SparkSession, root: str) -> DataFrame:
-    dlq = _recovered_error(_dlq(spark, root))
-    t = triage.triage(dlq, DEPLOYMENT, parse_error=F.col("_cdc_error"))
-    eligible = triage.eligible_rows(t, DEPLOYMENT).select("dlq_id").withColumn("_e", F.lit(True))
-    t = t.join(eligible, "dlq_id", "left")
-    hit = F.coalesce(F.col("_e"), F.lit(False)) & F.col("route").isin("manual", "cdc")
-    return marks.mark_in_place(t, hit, F.col("decision"), F.concat(F.col("rule"), F.lit("_route")), F.col("reason"), True, F.col("retry_count"), DEPLOYMENT)
+    """Finish the rows that triage sends to review or parks."""
+    found = triage.triage(marks.keep_stored(_recovered_error(_dlq(spark, root))), DEPLOYMENT, parse_error=F.col("_cdc_error"))
+    hit = triage.is_eligible(DEPLOYMENT) & F.col("route").isin("manual", "cdc")
+    return marks.mark_in_place(found, hit, F.col("decision"), F.concat(F.col("rule"), F.lit("_route")), F.col("reason"), F.col("retry_count"), DEPLOYMENT)
 
 
 def mark_requeued(spark: SparkSession, root: str) -> DataFrame:
-    t = triage.triage(_dlq(spark, root), DEPLOYMENT)
-    eligible_cond = (F.col("reprocessed") == F.lit(False)) & (F.col("failed_timestamp") <= ts_lit(DEPLOYMENT.cutoff_utc))
-    hit = eligible_cond & (F.col("route") == "requeue")
+    """Finish the rows that went back to the input topic, and count the attempt."""
+    found = triage.triage(marks.keep_stored(_dlq(spark, root)), DEPLOYMENT)
+    hit = triage.is_eligible(DEPLOYMENT) & (F.col("route") == "requeue")
     return marks.mark_in_place(
-        t, hit, F.lit("REQUEUED_TO_INPUT_TOPIC"), F.lit("requeue_by_error_type_to_input_topic"), F.col("reason"), True,
+        found, hit, F.lit("REQUEUED_TO_INPUT_TOPIC"), F.lit("requeue_by_error_type_to_input_topic"), F.col("reason"),
         triage.next_retry_count(), DEPLOYMENT,
     )
 
@@ -408,6 +403,20 @@ def cdc_pending_store(spark: SparkSession, root: str) -> DataFrame:
     return cdc.with_created_day(read_table(spark, root, "cdc_pending"))
 
 
+def duplicate_payload_members(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each dead letter whose payload failed more than once for its destination.
+
+    Only the groups' smallest ids are gathered and joined back, so a looping
+    producer's group is never held in one row.
+    """
+    q, _ = targets.qualify(F.col("table_name"), DEPLOYMENT)
+    raw = F.col("original_message")
+    members = _eligible(spark, root).filter(recover.object_ok(raw)).select("dlq_id", q.alias("target_table"), J.fingerprint(J.strict_json(raw)).alias("fingerprint"))
+    groups = members.groupBy("target_table", "fingerprint").agg(F.min("dlq_id").alias("first_dlq_id"), F.max("dlq_id").alias("last")).where("first_dlq_id <> last")
+    same = (F.col("m.fingerprint") == F.col("g.fingerprint")) & F.col("m.target_table").eqNullSafe(F.col("g.target_table"))
+    return members.alias("m").join(groups.alias("g"), same).select("m.target_table", "m.fingerprint", "m.dlq_id", "g.first_dlq_id")
+
+
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     q, _ = targets.qualify(F.col("table_name"), DEPLOYMENT)
     raw = F.col("original_message")

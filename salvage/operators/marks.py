@@ -64,7 +64,7 @@ def retry_policy(failures: DataFrame, dlq: DataFrame, policy: Policy) -> DataFra
     after = F.when((k == "operational") & at_limit, n).when(k == "payload", n).otherwise(n + 1)
     return rows.select(
         "dlq_id", "kind", decision.alias("decision"), reason.alias("reason"), after.alias("retry_count_after"),
-        (k == "unknown").alias("failed"), "error", "target_table",
+        (k == "unknown").alias("failed"), "error", "target_table", "attempted_at",
     )
 
 
@@ -95,17 +95,34 @@ def apply_marks(dlq: DataFrame, outcomes: DataFrame, policy: Policy) -> DataFram
     )
 
 
-def mark_in_place(dlq: DataFrame, hit: Column, decision: Column, fix: Column, reason: Column, terminal: bool,
-                  retry_after: Column, policy: Policy) -> DataFrame:
-    """Marks for outcomes computed on the same rows (no join): a narrow projection of the table."""
-    hit = hit & ~F.coalesce(F.col("reprocessed"), F.lit(False))
-    as_of = ts_lit(policy.as_of_utc)
-    return dlq.select(
-        "dlq_id",
-        (F.when(hit, F.lit(True)).otherwise(F.col("reprocessed")) if terminal else F.col("reprocessed")).alias("reprocessed"),
-        (F.when(hit, as_of).otherwise(F.col("reprocessed_timestamp")) if terminal else F.col("reprocessed_timestamp")).alias("reprocessed_timestamp"),
-        F.when(hit, retry_after).otherwise(F.col("retry_count")).alias("retry_count"),
-        F.when(hit, decision).otherwise(F.col("decision")).alias("decision"),
-        F.when(hit, fix).otherwise(F.col("fix_applied")).alias("fix_applied"),
-        F.when(hit, reason).otherwise(F.col("discard_reason")).alias("discard_reason"),
+def mark_retry_pending(dlq: DataFrame, failed: DataFrame) -> DataFrame:
+    """The mark columns of every row, with the attempt of each row in ``failed`` counted once.
+
+    The note holds the time of the attempt, so a rerun over the same failures
+    finds it there and leaves the row alone.
+    """
+    note = F.concat(F.lit("retry_pending_after_merge_failure:"), F.date_format("attempted_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    new = failed.select("dlq_id", F.struct(F.col("reason").alias("reason"), note.alias("note")).alias("new"))
+    hit = F.col("new").isNotNull() & ~F.col("fix_applied").eqNullSafe(F.col("new.note"))
+    return dlq.join(new, "dlq_id", "left").select(
+        "dlq_id", "reprocessed", "reprocessed_timestamp",
+        F.when(hit, F.coalesce("retry_count", F.lit(0).cast("bigint")) + 1).otherwise(F.col("retry_count")).alias("retry_count"),
+        F.when(hit, F.lit("RETRY_PENDING")).otherwise(F.col("decision")).alias("decision"),
+        F.when(hit, F.col("new.note")).otherwise(F.col("fix_applied")).alias("fix_applied"),
+        F.when(hit, F.col("new.reason")).otherwise(F.col("discard_reason")).alias("discard_reason"),
     )
+
+
+def keep_stored(dlq: DataFrame) -> DataFrame:
+    """Put the stored marks aside, before triage adds columns of the same names."""
+    return dlq.withColumn("stored", F.struct(*(c for c in MARK_COLUMNS if c != "dlq_id")))
+
+
+def mark_in_place(dlq: DataFrame, hit: Column, decision: Column, fix: Column, reason: Column, retry_after: Column, policy: Policy) -> DataFrame:
+    """Final marks for outcomes computed on the same rows (no join); other rows get back what ``keep_stored`` put aside."""
+    new = {
+        "reprocessed": F.lit(True), "reprocessed_timestamp": ts_lit(policy.as_of_utc), "retry_count": retry_after,
+        "decision": decision, "fix_applied": fix, "discard_reason": reason,
+    }
+    hit = F.coalesce(hit, F.lit(False))
+    return dlq.select("dlq_id", *(F.when(hit, v).otherwise(F.col("stored")[c]).alias(c) for c, v in new.items()))

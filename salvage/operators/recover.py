@@ -16,14 +16,12 @@ from pyspark.sql import types as T
 
 from salvage import policy as P
 from salvage.functions.json import kind, object_map, strict_json
+from salvage.functions.relaxed_json import mend_object
 from salvage.functions.text import norm_type, remove_controls, strip_ws
 from salvage.policy import Policy
 
 _JSON_WS_OBJECT = r"^[ \t\n\r]*\{"
 
-# Decompressed output above this size is treated as not decompressible (a decompression bomb).
-MAX_DECOMPRESSED_BYTES = 256 * 1024 * 1024
-
 
 def object_ok(text: Column) -> Column:
     """True when the text is exactly one JSON object."""
@@ -40,63 +38,9 @@ def text_parse_error(text: Column) -> Column:
     )
 
 
-def _count(s: Column, ch: str) -> Column:
-    return F.length(s) - F.length(F.replace(s, F.lit(ch), F.lit("")))
-
-
-_KEY_RE = r"([{\s,])([A-Za-z_][A-Za-z0-9_]*)\s*:"
-_VALUE_RE = r"(:\s*)(?!(?:true|false|null)\s*[,}])([A-Za-z_][A-Za-z0-9_\-]*)(\s*[,}])"
-_TRAILING_RE = r",\s*([}\]])"
-_LINE_SPLIT = r"\r\n|[\n\r\x0b\x0c\x1c\x1d\x1e\x85\x{2028}\x{2029}]"
-
-
-def _missing_commas(s: Column) -> Column:
-    """Add a comma at the end of a line followed by a line that starts a new quoted key."""
-    lines = F.split(s, _LINE_SPLIT)
-    n = F.size(lines)
-
-    def fix(line, i):
-        cur = F.regexp_replace(line, r"\s+$", "")
-        nxt = F.regexp_replace(F.try_element_at(lines, i + 2), r"^\s+", "")
-        add = (
-            (i + 1 < n) & (cur != "") & (nxt != "")
-            & ~cur.rlike(r"[{\[,]$") & ~F.trim(cur).isin("{", "}", "]")
-            & ~nxt.rlike(r"^[}\],]") & nxt.startswith('"') & (F.instr(nxt, ":") > 0)
-        )
-        return F.struct(F.when(add, F.concat(cur, F.lit(","))).otherwise(line).alias("l"), add.alias("a"))
-
-    fixed = F.transform(lines, fix)
-    changed = F.exists(fixed, lambda x: x["a"])
-    return F.when((n > 2) & changed, F.array_join(F.transform(fixed, lambda x: x["l"]), "\n"))
-
-
-def broken_json_candidates(raw: Column) -> Column:
-    """Ordered repair candidates (text, note) for object-like text."""
-    s = strip_ws(raw)
-    opens, closes = _count(s, "{"), _count(s, "}")
-    no_trailing = F.regexp_replace(s, _TRAILING_RE, "$1")
-    keys = F.regexp_replace(s, _KEY_RE, '$1"$2":')
-    values = F.regexp_replace(s, _VALUE_RE, '$1"$2"$3')
-    combined = F.regexp_replace(F.regexp_replace(keys, _VALUE_RE, '$1"$2"$3'), _TRAILING_RE, "$1")
-
-    def cand(text, note):
-        return F.struct(text.alias("text"), F.lit(note).alias("note"))
-
-    return F.array(
-        cand(F.when(opens > closes, F.concat(s, F.repeat(F.lit("}"), opens - closes))), "closed_unbalanced_braces"),
-        cand(F.when(no_trailing != s, no_trailing), "removed_trailing_commas"),
-        cand(_missing_commas(s), "added_missing_commas_between_fields"),
-        cand(F.when(keys != s, keys), "quoted_unquoted_keys"),
-        cand(F.when(values != s, values), "quoted_bareword_values"),
-        cand(F.when(combined != s, combined), "combined_json_normalization"),
-    )
-
-
 def repair_broken_json(raw: Column) -> Column:
-    """The first repair candidate that parses as one object: struct(text, note), else null."""
-    s = strip_ws(raw)
-    hits = F.filter(broken_json_candidates(raw), lambda c: c["text"].isNotNull() & object_ok(c["text"]))
-    return F.when(s.startswith("{"), F.try_element_at(hits, F.lit(1)))
+    """The object that object-like text was meant to be: struct(text, note), else null."""
+    return F.when(strip_ws(raw).startswith("{"), mend_object(raw))
 
 
 def _result(text: Column, notes: Column, error: Column) -> Column:
@@ -174,7 +118,7 @@ def base64_candidates(raw: Column) -> Column:
 _DECOMP_TYPE = T.StructType([T.StructField("bytes", T.BinaryType()), T.StructField("path", T.StringType())])
 
 
-def _make_decompress_udf(limit: int):
+def _make_decompress_udf():
     """Build the decompression UDF; a closure so that executors need no copy of this package."""
 
     def one(b):
@@ -185,15 +129,13 @@ def _make_decompress_udf(limit: int):
             return None, None
         if b[:2] == b"\x1f\x8b":
             try:
-                out = gzip.decompress(b)
-                if len(out) <= limit:
-                    return out, "decompressed_gzip"
+                return gzip.decompress(b), "decompressed_gzip"
             except Exception:
                 pass
         try:
             d = zlib.decompressobj()
-            out = d.decompress(b, limit + 1)
-            if d.eof and not d.unused_data and len(out) <= limit:
+            out = d.decompress(b)
+            if d.eof and not d.unused_data:
                 return out, "decompressed_zlib"
         except Exception:
             pass
@@ -206,13 +148,13 @@ def _make_decompress_udf(limit: int):
     return F.pandas_udf(run, _DECOMP_TYPE)
 
 
-_decompress_udf = _make_decompress_udf(MAX_DECOMPRESSED_BYTES)
+_decompress_udf = _make_decompress_udf()
 
 
 def looks_compressed(b: Column) -> Column:
-    """gzip magic, or a zlib header (CMF 0x78 with a valid check byte)."""
-    head = F.hex(F.substring(b, 1, 2))
-    return head.startswith("1F8B") | head.isin("7801", "785E", "789C", "78DA")
+    """The gzip mark, or a zlib header: method 8, and both bytes as one number divisible by 31."""
+    head = F.conv(F.hex(F.substring(b, 1, 2)), 16, 10).cast("int")
+    return (head == 0x1F8B) | ((F.shiftright(head, 8) % 16 == 8) & (head % 31 == 0))
 
 
 def decompress(b: Column) -> Column:

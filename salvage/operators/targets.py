@@ -2,8 +2,7 @@
 
 The registry (one row per declared field) is catalog metadata of a handful of
 tables. It is read once on the driver to build the per-target expressions of
-the repair and validation stages, with a hard size check, and is joined to
-rows only as a broadcast of distinct table names.
+the repair and validation stages, and never joined to rows.
 """
 
 from __future__ import annotations
@@ -16,9 +15,6 @@ from pyspark.sql import functions as F
 from salvage.functions.text import strip_ws
 from salvage.policy import Policy
 
-# The registry is metadata; refuse to plan against one that has grown into data.
-MAX_REGISTRY_FIELDS = 20_000
-
 
 @dataclass
 class Field:
@@ -67,17 +63,12 @@ def normalise_type(t: str) -> str:
 
 def load_registry(fields_df: DataFrame, rules_df: DataFrame | None, policy: Policy) -> dict[str, Target]:
     """Build the per-target schema tree from registry rows (and optional field rules)."""
-    n = fields_df.count()
-    if n > MAX_REGISTRY_FIELDS:
-        raise ValueError(f"schema registry has {n} fields; it is meant to be catalog metadata")
     rows = fields_df.select("target_table", "field_path", "ordinal", "field_type", "field_mode").distinct().collect()
     by_table: dict[str, list] = {}
     for r in rows:
         by_table.setdefault(r["target_table"], []).append(r)
     rules: dict[str, list] = {}
     if rules_df is not None:
-        if rules_df.count() > MAX_REGISTRY_FIELDS:
-            raise ValueError("field rules table is too large to be policy")
         for r in rules_df.select("target_table", "field_name", "rule", "pattern").distinct().collect():
             rules.setdefault(r["target_table"], []).append((r["field_name"], r["rule"], r["pattern"]))
     out = {}

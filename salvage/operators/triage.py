@@ -15,14 +15,18 @@ from salvage.functions.text import contains_any, norm_type, ts_lit, upper_type
 from salvage.policy import Policy
 
 
-def eligible_rows(dlq: DataFrame, policy: Policy) -> DataFrame:
-    """Unprocessed rows older than the grace period, not of a skipped type, optionally of one table."""
+def is_eligible(policy: Policy) -> Column:
+    """True for unprocessed rows older than the grace period, not of a skipped type, optionally of one table."""
     cond = (F.col("reprocessed") == F.lit(False)) & (F.col("failed_timestamp") <= ts_lit(policy.cutoff_utc))
     if policy.skip_error_types:
         cond = cond & F.col("error_type").isNotNull() & ~F.col("error_type").isin(*policy.skip_error_types)
     if policy.table_filter is not None:
         cond = cond & (F.col("table_name") == F.lit(policy.table_filter))
-    return dlq.filter(cond)
+    return cond
+
+
+def eligible_rows(dlq: DataFrame, policy: Policy) -> DataFrame:
+    return dlq.filter(is_eligible(policy))
 
 
 def oldest_first_batch(eligible: DataFrame, policy: Policy, limit: int | None = None) -> DataFrame:
