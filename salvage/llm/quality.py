@@ -26,7 +26,7 @@ WORD_SLOTS = 1 << 14
 #: Labelled documents to learn from at most.
 SAMPLE = 8000
 RANK, EPOCHS, RATE, DECAY = 8, 12, 0.05, 1e-4
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 #: Byte classes whose shares describe a text's structure.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:", b"!?", b"|", b"#$%&*+=@^_~<>", b"'\"()[]{}-/\\`")
 SHARES = np.zeros((256, len(CLASSES)))

@@ -41,7 +41,7 @@ SAMPLE = 16_000
 STEMS = (4, 5, 6)
 #: Longest list of insults learned.
 LEXICON = 20_000
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 SEED_WEIGHT = 3.0
 WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")
 CLAUSE = re.compile(r"[.!?;:\n]+")
@@ -210,6 +210,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", thr
         for batch in batches:
             scores = grammar.score(np.array([grammar.weight(t) for t in batch.column("text").to_pylist()], float))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held_out"), pa.array(scores), pa.array((scores >= threshold).astype("int32"))], ["doc_id", "held_out", "score", "predicted"])
+        grammar.words.clear()  # the worker keeps the shared grammar for later tasks
 
     return inputs.select("doc_id", held_out("doc_id").alias("held_out"), "text").mapInArrow(score, SCORED)
 
