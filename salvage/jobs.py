@@ -688,15 +688,26 @@ def isolate_failed_writes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def resume_run(spark: SparkSession, root: str, written: dict[str, DataFrame]) -> DataFrame:
-    """Finish a run that stopped after writing its destinations: re-plan against them and mark.
+def finish_run(spark: SparkSession, root: str, written: str) -> DataFrame:
+    """Mark the dead letters of a run that wrote its results to the folder ``written`` and stopped there."""
+    use_utc(spark)
+    return RP.finish_run(spark, _dlq(spark, root), written, DEPLOYMENT)
 
-    ``written`` maps each destination's short name to its content as the
-    stopped run left it. Re-merging the same latest payloads changes nothing,
-    and the unmarked dead letters get the outcomes they would have had.
-    """
-    run, dlq = plan_run(spark, root, contents=written, with_store=True)
-    return RP.mark(dlq, run, DEPLOYMENT)
+
+def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The dead letters that a whole run sends to people, with the reason of each."""
+    run, dlq = plan_run(spark, root)
+    return RP.quarantine(run, dlq, DEPLOYMENT)
+
+
+def replay_target_content(spark: SparkSession, root: str) -> DataFrame:
+    """Every destination's rows after a whole run, as JSON text beside the destination's name."""
+    tables = plan_run(spark, root)[0].targets
+    rows = [t.select(F.lit(name).alias("target"), F.to_json(F.struct("*")).alias("row")) for name, t in sorted(tables.items())]
+    content = rows[0]
+    for more in rows[1:]:
+        content = content.unionByName(more)
+    return content
 
 
 # ---- streams -----------------------------------------------------------------------------------

@@ -6,13 +6,16 @@ repaired payload that passes the manual gate and validation is merged into
 its destination. The outcome rows drive the dead-letter marks, the run
 counters, the fix audit and the new content of each destination table.
 
-The plan is pure: it returns DataFrames and writes nothing, so a dry run,
-a preview and a real run share it. ``write_run`` is the only writer.
+A dry run, a preview and a real run share the plan: it changes no table, and
+destinations are merged only when their new content is asked for.
+``write_results`` and ``finish_run`` are the only writers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +46,18 @@ class Run:
 
     outcomes: DataFrame
     audit: DataFrame
-    targets: dict[str, DataFrame]
-    counters: DataFrame
+    merge: Callable[[], dict[str, DataFrame]]
     pending: DataFrame | None = None
 
+    @cached_property
+    def targets(self) -> dict[str, DataFrame]:
+        """The new content of each destination, by short name."""
+        return self.merge()
+
+    @cached_property
+    def counters(self) -> DataFrame:
+        return metrics.run_counters(self.outcomes)
+
 
 def _c(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
@@ -84,14 +95,45 @@ def parked_payloads(rows: DataFrame) -> DataFrame:
     return rows.withColumn("payload_text", text).withColumn("payload", J.object_map(F.col("payload_text")))
 
 
+def split_direct(rows: DataFrame, reg: dict[str, targets.Target]) -> tuple[DataFrame, DataFrame]:
+    """Rows that only met an outage and fit their destination as they are, and the rest, which need repair."""
+    shaped = R.project_to_schema(rows.withColumn("whole_payload", F.col(PAYLOAD)), reg)
+    errors = R.per_target(reg, lambda t: V.per_key(t, [V.type_errors_of, V.shape_errors_of]), R.none())
+    outage = triage.is_operational_insert_error(F.col("error_type"), F.col("error_message"))
+    as_sent = F.size("recovered.notes") == 0
+    checked = materialize(shaped.withColumn("fits", F.coalesce(outage & as_sent & (F.size(errors) == 0), F.lit(False))))
+    rest = checked.where(~F.col("fits")).withColumn(PAYLOAD, F.col("whole_payload"))
+    return checked.where("fits").drop("fits", "whole_payload"), rest.drop("fits", "whole_payload")
+
+
+def settle_failures(written: DataFrame, failures: DataFrame, dlq: DataFrame, policy: Policy) -> DataFrame:
+    """Outcomes of written rows, with those that the destination rejected settled by the retry policy.
+
+    A payload that is rejected although it was repaired is discarded.
+    """
+    answer = marks.retry_policy(failures, dlq, policy).select(
+        F.col("dlq_id").alias("failed_id"), F.col("kind"), F.col("decision").alias("next"), F.col("reason"), F.col("retry_count_after").alias("retries"), F.col("failed").alias("unknown"), "error")
+    rejected = F.col("kind").isNotNull()
+    decision = F.when(rejected, F.coalesce("next", F.lit("DISCARD"))).otherwise(F.col("decision"))
+    reason = F.coalesce("reason", F.concat(F.lit("payload_rejected_by_destination:"), F.substring(F.coalesce("error", F.lit("")), 1, 200)))
+    new = {
+        "decision": decision, "discard_reason": F.when(rejected, reason).otherwise(F.col("discard_reason")),
+        "manual": F.col("manual") | (rejected & F.coalesce(F.col("next") == "DISCARD", F.lit(False))), "terminal": decision != "RETRY_PENDING",
+        "retry_count_after": F.coalesce("retries", "retry_count_after"), "merge_failed": rejected, "failed": F.coalesce("unknown", F.lit(False)),
+    }
+    joined = written.join(answer, F.col("dlq_id") == F.col("failed_id"), "left")
+    return joined.select(*(new.get(c, F.col(c)).alias(c) for c in OUTCOME_COLUMNS))
+
+
 def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: DataFrame | None,
              contents: dict[str, DataFrame], policy: Policy, eligible: DataFrame | None = None,
-             pending_store: DataFrame | None = None) -> Run:
+             pending_store: DataFrame | None = None, write_failures: DataFrame | None = None) -> Run:
     """Plan one run over ``dlq`` (deduplicated envelope rows).
 
     ``contents`` maps a destination's short name (``events``) to its current
     rows; destinations without content start empty. ``eligible`` overrides
     the rows the run handles (a bounded batch, for example).
+    ``write_failures`` are the destinations' answers to rows they rejected.
     """
     reg = targets.load_registry(fields, rules, policy)
     rows = triage.eligible_rows(dlq, policy) if eligible is None else eligible
@@ -118,7 +160,10 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
         routed.filter(F.col("target_table").isNull()), "DISCARD", "target_not_resolved", F.col("route_reason"), F.col("table_name"), False,
     )
 
-    repaired = materialize(R.repair_chain(R.repair_context(routed.filter(F.col("target_table").isNotNull())), reg, policy))
+    direct, broken = split_direct(R.repair_context(routed.filter(F.col("target_table").isNotNull())), reg)
+    direct_out = _outcome(direct, "REPLAY", "operational_error_direct_merge_attempt", None, F.col("target_table"), False)
+    repaired = materialize(R.repair_chain(broken, reg, policy))
+    repaired = repaired.withColumn("notes", F.concat("notes", "recovered.notes"))
     notes = F.array_join(F.col("notes"), ";")
     blocking = F.filter(F.col("notes"), lambda n: n.startswith(BLOCKING_NOTE))
     gated = repaired.withColumn("_manual", F.size(blocking) > 0)
@@ -139,18 +184,25 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
         F.col("target_table"), False,
     )
 
-    outcomes = early_out.unionByName(unparsed_out).unionByName(unrouted_out).unionByName(manual_out)
-    outcomes = outcomes.unionByName(invalid_out).unionByName(valid_out)
-
-    accepted = kids.join(valid.select("dlq_id"), "dlq_id", "left_semi")
-    latest = U.latest_per_key(accepted, reg)
-    new_content: dict[str, DataFrame] = {}
-    for name, target in reg.items():
-        short = name.rsplit(".", 1)[-1]
-        current = contents.get(short)
-        if current is None:
-            current = empty_content(spark, target)
-        new_content[short] = U.upsert_batch(current, latest.filter(F.col("target_table") == name), target)
+    written_out = valid_out.unionByName(direct_out)
+    if write_failures is not None:
+        written_out = settle_failures(written_out, write_failures, dlq, policy)
+    outcomes = early_out
+    for part in (unparsed_out, unrouted_out, manual_out, invalid_out, written_out):
+        outcomes = outcomes.unionByName(part)
+    outcomes = materialize(outcomes)
+
+    def merge() -> dict[str, DataFrame]:
+        columns = ["dlq_id", "target_table", "failed_timestamp", PAYLOAD]
+        accepted = kids.select(columns).unionByName(direct.select(columns)).join(
+            outcomes.where(F.col("decision").isin("REPLAY", "FIX_AND_REPLAY")).select("dlq_id"), "dlq_id", "left_semi")
+        latest = materialize(U.latest_per_key(accepted, reg))
+        found = {}
+        for name, target in reg.items():
+            short = name.rsplit(".", 1)[-1]
+            current = contents[short] if short in contents else empty_content(spark, target)
+            found[short] = U.upsert_patch(current, latest.filter(F.col("target_table") == name), target)
+        return found
 
     audit = passing.select(
         F.col("original_message").alias("raw_original_message"),
@@ -166,7 +218,7 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
         parked = parked_payloads(t.filter(F.col("route") == "cdc"))
         incoming = cdc.incoming_rows(cdc.cdc_extract(parked, policy), policy)
         pending = cdc.cdc_pending_upsert(pending_store, incoming, policy)
-    return Run(outcomes=outcomes, audit=audit, targets=new_content, counters=metrics.run_counters(outcomes), pending=pending)
+    return Run(outcomes=outcomes, audit=audit, merge=merge, pending=pending)
 
 
 def mark(dlq: DataFrame, run: Run, policy: Policy) -> DataFrame:
@@ -181,24 +233,21 @@ def quarantine(run: Run, dlq: DataFrame, policy: Policy) -> DataFrame:
     return sinks.quarantine_rows(rows, F.col("discard_reason"), policy, target=F.col("_t"))
 
 
-def write_run(spark: SparkSession, run: Run, dlq: DataFrame, policy: Policy, out: str) -> None:
-    """Write the run's results as Parquet tables under ``out``.
+def write_results(run: Run, out: str) -> None:
+    """Write what a run decided and the destinations' new content below ``out``, in that order.
 
-    Outcomes are written first; every other table is derived from the
-    written copy, so an executor lost mid-way recomputes nothing upstream
-    and a restarted write produces the same files.
+    ``out`` must be a new folder: nothing is appended or overwritten, and the
+    tables the run read stay as they are until readers switch to it.
     """
-    base = out.rstrip("/")
-    run.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes")
-    written = Run(
-        outcomes=spark.read.parquet(f"{base}/outcomes"), audit=run.audit, targets=run.targets, counters=run.counters,
-        pending=run.pending,
-    )
+    run.outcomes.write.parquet(f"{out}/outcomes")
     for short, content in run.targets.items():
-        content.write.mode("overwrite").parquet(f"{base}/targets/{short}")
-    if run.pending is not None:
-        cdc.write_store(run.pending, f"{base}/cdc_pending")
-    run.audit.write.mode("append").parquet(f"{base}/fix_audit")
-    quarantine(written, dlq, policy).write.mode("append").parquet(f"{base}/quarantine")
-    mark(dlq, written, policy).write.mode("overwrite").parquet(f"{base}/dead_letter_marks")
-    metrics.run_counters(written.outcomes).write.mode("append").parquet(f"{base}/run_counters")
+        content.write.parquet(f"{out}/targets/{short}")
+
+
+def finish_run(spark: SparkSession, dlq: DataFrame, out: str, policy: Policy) -> DataFrame:
+    """The dead-letter marks of a run whose results are below ``out``, also after it stopped there.
+
+    Marks follow from the decisions as written, so a restart repairs nothing
+    again and ends as an uninterrupted run would.
+    """
+    return marks.apply_marks(dlq, spark.read.parquet(f"{out}/outcomes"), policy)
