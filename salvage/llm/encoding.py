@@ -17,7 +17,7 @@ PLAIN = re.compile(r"[ \n!-~À-įı-ɏ]*")
 WORD = r"(?:[^\W\d_]+|[^ \n\w]+[^\W\d_]*|[\d_]+[^\W\d_]*)"
 PIECE, PIECE_WITH_BLANKS = re.compile(WORD), re.compile(rf"[ \n]*{WORD}|[ \n]+")
 #: Words whose ids one Python worker keeps; at about 150 bytes each.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 #: Texts that are cut into words at a time.
 SLICE = 200
 

@@ -19,10 +19,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salvage.functions.bind import let
+
 #: Slots after which the schedule repeats; weights are rounded to whole slots of it.
 CYCLE = 1000
 #: Documents in a block.
@@ -128,20 +129,22 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key:
     numbered = known.withColumn("mix_row", F.row_number().over(within) - 1).join(
         offsets, (F.col("mix_stream") == F.col("in_stream")) & (F.col("mix_part") == F.col("in_part")))
 
-    @F.pandas_udf("struct<slot: long, phase: int>")
-    def place(stream: pd.Series, block: pd.Series) -> pd.DataFrame:
-        slot, phase = np.zeros(len(stream), "int64"), np.zeros(len(stream), "int32")
-        for s in stream.unique():
-            its = [(i, p) for i, p in enumerate(phases) if s in p.first]
-            at = np.flatnonzero(stream == s)
-            which = np.searchsorted([p.first[s] for _, p in its], block.to_numpy()[at], "right") - 1
-            for w in np.unique(which):
-                rows = at[which == w]
-                slot[rows], phase[rows] = its[w][1].slot(s, block.to_numpy()[rows]), its[w][0]
-        return pd.DataFrame({"slot": slot, "phase": phase})
-
+    # One row per source: its phases, each with the slots of its blocks in a cycle.
+    schedule = spark.createDataFrame(
+        [(s, [(p.first[s], p.start, i, p.cycle, p.slots[s].tolist()) for i, p in enumerate(phases) if s in p.first]) for s in counts],
+        "of_stream int, phases array<struct<first: long, start: long, phase: int, cycle: long, slots: array<int>>>")
     row = F.col("mix_before") + F.col("mix_row")
-    placed = numbered.withColumn("mix_row", row).withColumn("mix_place", place("mix_stream", F.floor(F.col("mix_row") / BLOCK)))
+
+    def place(block: Column) -> Column:
+        def slot(p: Column) -> Column:
+            k = block - p["first"]
+            cycles, rest = F.floor(k / F.size(p["slots"])), k % F.size(p["slots"])
+            return F.struct((p["start"] + cycles * p["cycle"] + F.get(p["slots"], rest.cast("int"))).alias("slot"), p["phase"].alias("phase"))
+
+        return let(F.element_at(F.filter("phases", lambda p: p["first"] <= block), -1), slot)
+
+    timed = numbered.withColumn("mix_row", row).join(F.broadcast(schedule), F.col("mix_stream") == F.col("of_stream"))
+    placed = timed.withColumn("mix_place", place(F.floor(F.col("mix_row") / BLOCK))).drop("phases")
     return placed.select(
         *(F.col("mix_document")[c].alias(c) for c in columns), F.col("mix_place.slot").alias("mix_slot"), F.col("mix_place.phase").alias("mix_phase"),
         (F.col("mix_place.slot") * BLOCK + F.col("mix_row") % BLOCK).alias("mix_position"))
