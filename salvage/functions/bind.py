@@ -18,8 +18,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     keeps the tree linear in the number of steps.
     """
     return F.transform(F.array(value), body)[0]
-
-
-def let2(a: Column, b: Column, body: Callable[[Column, Column], Column]) -> Column:
-    """Bind two values at once (see ``let``)."""
-    return let(F.struct(a.alias("a"), b.alias("b")), lambda s: body(s["a"], s["b"]))

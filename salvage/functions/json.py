@@ -67,10 +67,6 @@ def variant_text(v: Column) -> Column:
     return F.when(F.is_variant_null(v), F.lit(None).cast("string")).otherwise(v.cast("string"))
 
 
-def to_variant(c: Column) -> Column:
-    return c.cast("variant")
-
-
 def vstr(s) -> Column:
     """A JSON string value."""
     if not isinstance(s, Column):
@@ -82,11 +78,6 @@ def vnull() -> Column:
     return F.parse_json(F.lit("null"))
 
 
-def map_json(m: Column) -> Column:
-    """JSON text of a payload map, keys in map order."""
-    return F.to_json(m)
-
-
 # A number with a point or an exponent, outside string literals.
 SPELLED_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 

@@ -64,14 +64,6 @@ def compact(v: Column, key=None) -> Column:
     return F.coalesce(F.when(raw_text(key).isNotNull() & (F.to_json(F.parse_json(raw_text(key))) == j), raw_text(key)), j)
 
 
-def as_variant_json(text_col: Column) -> Column:
-    return F.parse_json(text_col)
-
-
-def size_of(v: Column) -> Column:
-    return F.size(F.try_variant_get(v, "$", "array<variant>"))
-
-
 def payload_variant(m: Column) -> Column:
     """The whole payload as one variant (keys sorted), for hashing."""
     return F.parse_json(F.to_json(m))

@@ -299,17 +299,25 @@ def route_to_targets(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- sinks -----------------------------------------------------------------------------------
 
+def _appended(spark: SparkSession, rows: DataFrame, sink: str) -> DataFrame:
+    """Append rows to a new sink table in the shared folder, each id once, and return what the table holds."""
+    ensure_checkpoint_dir(spark)
+    path = scratch_path(spark, sink)
+    sinks.append_once(spark, rows, path, ["dlq_id"])
+    return spark.read.parquet(path)
+
+
 def quarantine_triaged(spark: SparkSession, root: str) -> DataFrame:
     t = _triaged(spark, root).filter(F.col("route") == "manual")
-    return sinks.quarantine_rows(t, F.col("reason"), DEPLOYMENT)
+    return _appended(spark, sinks.quarantine_rows(t, F.col("reason"), DEPLOYMENT), "quarantine")
 
 
 def archive_discards(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.archive_discards(_dlq(spark, root), DEPLOYMENT)
+    return _appended(spark, sinks.archive_discards(_dlq(spark, root), DEPLOYMENT), "quarantine")
 
 
 def requeue_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return sinks.requeue_outbox(_triaged(spark, root).filter(F.col("route") == "requeue"), DEPLOYMENT)
+    return _appended(spark, sinks.requeue_outbox(_triaged(spark, root).filter(F.col("route") == "requeue"), DEPLOYMENT), "outbox")
 
 
 def manual_gate(spark: SparkSession, root: str) -> DataFrame:
