@@ -32,7 +32,7 @@ def sketch(text: Column, words: int = SHINGLE_WORDS, scale: int = SCALE) -> Colu
         hashes = F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.slice(found, i, words)))
         return let(hashes, lambda h: let(F.filter(h, lambda x: x < bound), lambda kept: F.when(F.size(kept) > 0, F.array_sort(F.array_distinct(kept))).otherwise(F.array(F.array_min(h)))))
 
-    found = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " ")), " ")
+    found = F.split(F.trim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\x0b\f\r")), r"\s+")
     return let(found, lambda w: F.when(w[0] == "", F.array().cast("array<bigint>")).otherwise(of(w)))
 
 
