@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 
 # Texts of these characters only can be cut wherever a letter is followed by something else or a space
 # follows a non-space: no combining marks, no number letters, no white space but blanks and line ends.
+# An underscore is a sign like others: tokenizers keep a row of signs together.
 PLAIN = re.compile(r"[ \n!-~À-įı-ɏ]*")
-WORD = r"(?:[^\W\d_]+|[^ \n\w]+[^\W\d_]*|[\d_]+[^\W\d_]*)"
+WORD = r"(?:[^\W\d_]+|(?:[^ \n\w]|_)+[^\W\d_]*|\d+[^\W\d_]*)"
 PIECE, PIECE_WITH_BLANKS = re.compile(WORD), re.compile(rf"[ \n]*{WORD}|[ \n]+")
 #: Words whose ids one Python worker keeps; at about 150 bytes each.
 KEPT_WORDS = 300_000

@@ -40,6 +40,17 @@ def test_word_encoder_equals_library(name):
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_source_code_and_markup_equal_library(name):
+    with open(path(name), "rb") as file:
+        encoder = WordEncoder(file.read())
+    library, rng = Tokenizer.from_file(path(name)), np.random.default_rng(8)
+    texts = ["self._foo(_x)", "a_.b", "__init__.py", "x_1 = _'s'", "**_bold_** <a_b href='_'>", "1_000 _2_ _ __"]
+    texts += ["".join(rng.choice(list("ab_.('1 \ns<A"), 30)) for _ in range(2000)]
+    assert all(encoder._is_plain(t) for t in texts)
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_records_round_trip(spark, docs, tmp_path):
     folder = f"file://{tmp_path}/{uuid.uuid4().hex}"
     index = records.write_records(docs, SharedTokenizer(spark, path("word_bpe_49k.json")), folder, 2, 49408).collect()
