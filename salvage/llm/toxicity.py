@@ -8,7 +8,9 @@ reads a clause once. A document's score comes from its clauses' weights.
 
 How much each insult weighs is learned from labelled documents, as whole words
 and as word beginnings, so that inflected forms of a known insult are found in
-any language.
+any language. Some words are known from the start, but most of them have
+ordinary uses too: alone they reject a text only when aimed at its reader, until
+labelled documents confirm them, and clean documents lower them to nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
 from functools import cache
 from itertools import product
 
@@ -31,7 +33,8 @@ from salvage.llm.training import held_out, labelled_sample
 # Words known without any labels.
 INSULTS = frozenset("idiot idiots moron morons stupid scum loser losers pathetic worthless disgusting imbecile dumbass bastard bitch asshole".split())
 THREATS = frozenset("kill hurt destroy strangle stab shoot murder punish burn beat töten umbringen tuer frapper matar golpear".split())
-TARGETS = frozenset("you your yourself he him she her they them these those du dich dein ihr euch tu toi vous ils elles tú usted ustedes ellos".split())
+READERS = frozenset("you your yourself du dich dein ihr euch tu toi vous tú usted ustedes".split())
+OTHERS = frozenset("he him she her they them these those ils elles ellos".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't don't without nicht kein keine nie pas jamais sans nunca jamás sin".split())
 REPORTS = frozenset("said says say called calls wrote writes quoted quote claims sagte sagt nannte schrieb dit disait écrit dijo dice llamó escribió".split())
 
@@ -42,15 +45,19 @@ STEMS = (4, 5, 6)
 #: Longest list of insults learned.
 LEXICON = 20_000
 KEPT_WORDS = 150_000
-SEED_WEIGHT = 3.0
+#: Weight of a known word that only toxic documents hold; at half of them it is nothing.
+KNOWN_WEIGHT = 3.0
+#: How toxic one document's worth of prior belief holds an insult and a threat to be.
+INSULT_PRIOR, THREAT_PRIOR = 0.7, 0.8
 WORD = re.compile(r"[^\W_]+(?:['’][^\W_]+)?")
 CLAUSE = re.compile(r"[.!?;:\n]+")
 SCORED = "doc_id long, held_out boolean, score double, predicted int"
 
 # A transducer gives, for a state and a kind of word, the next state and the factor put on the word's weight.
-# Kinds: I insult, T threat, Y target, N negation, R reported speech, O any other. State 0 is where each begins.
+# Kinds: I insult, T threat, Y the reader as target, H others as target, N negation, R reported speech, O any other.
+# State 0 is where each begins.
 Transducer = dict[tuple[int, str], tuple[int, float]]
-KINDS = "ITYNRO"
+KINDS = "ITYHNRO"
 
 
 def fading(mark: str, reach: int, factors: dict[str, float]) -> Transducer:
@@ -62,8 +69,9 @@ def fading(mark: str, reach: int, factors: dict[str, float]) -> Transducer:
 
 
 INSULT = {(0, k): (0, 1.0 if k in "IT" else 0.0) for k in KINDS}
-THREAT = fading("T", 3, {"Y": 1.0})
+THREAT = fading("T", 3, {"Y": 1.0, "H": 0.5})
 TARGET = fading("Y", 4, {"I": 1.3, "T": 1.3})
+OTHER_TARGET = fading("H", 4, {"I": 1.1, "T": 1.1})
 NEGATION = fading("N", 2, {"I": 0.6, "T": 0.3})
 REPORT = fading("R", 12, {"I": 0.7, "T": 0.5})
 
@@ -85,25 +93,36 @@ def compose(*parts: tuple) -> dict[tuple[tuple[int, ...], str], tuple[tuple[int,
 
 def clause_weight(kinds: str, weights: list[float]) -> float:
     """What the grammar makes of one clause: the sum of its insults' and aimed threats' weights."""
-    table = compose(*(tuple(p.items()) for p in (INSULT, TARGET, NEGATION, REPORT)))
-    state, threat, total, pending = (0,) * 4, 0, 0.0, 0.0
+    table = compose(*(tuple(p.items()) for p in (INSULT, TARGET, OTHER_TARGET, NEGATION, REPORT)))
+    state, threat, total, pending = (0,) * 5, 0, 0.0, 0.0
     for kind, weight in zip(kinds, weights):
         state, factor = table[state, kind]
         if kind == "T":
             pending = factor * weight  # counts once its target follows
-        elif kind == "Y" and threat:
-            total, pending = total + pending, 0.0
+        elif kind in "YH" and threat:
+            total, pending = total + pending * THREAT[threat, kind][1], 0.0
         else:
             total += factor * weight
         threat = THREAT[threat, kind][0]
     return total
 
 
+def known_weights(counts: Mapping[str, tuple[int, int]]) -> dict[str, float]:
+    """Weights of the built-in words, given how many labelled documents hold each and how many of these are toxic."""
+    found = {}
+    for words, prior in ((THREATS, THREAT_PRIOR), (INSULTS, INSULT_PRIOR)):
+        for word in words:
+            n, n_toxic = counts.get(word, (0, 0))
+            found[word] = KNOWN_WEIGHT * max(0.0, 2 * (n_toxic + prior) / (n + 1) - 1)
+    return found
+
+
 @dataclass
 class Grammar:
-    """The learned insults and stems (ending in ``*``) with their weights, and how clause weights become a score."""
+    """The learned insults and stems (ending in ``*``) and the built-in words with their weights, and how clause weights become a score."""
 
     lexicon: dict[str, float]
+    known: dict[str, float] = field(default_factory=lambda: known_weights({}))
     bias: float = -3.0
     slope: float = 2.0
 
@@ -113,11 +132,13 @@ class Grammar:
     def read(self, word: str) -> tuple[str, float]:
         """Kind and weight of a word in lower case."""
         weight = max(self.lexicon.get(t, 0.0) for t in terms(word))
-        if weight > 0 or word in INSULTS and word not in self.lexicon:
-            return "I", weight or SEED_WEIGHT
-        for kind, known in (("T", THREATS), ("Y", TARGETS), ("N", NEGATIONS), ("R", REPORTS)):
+        if weight > 0:
+            return "I", weight
+        if self.known.get(word, 0.0) > 0:
+            return "I" if word in INSULTS else "T", self.known[word]
+        for kind, known in (("Y", READERS), ("H", OTHERS), ("N", NEGATIONS), ("R", REPORTS)):
             if word in known:
-                return kind, SEED_WEIGHT if kind == "T" else 0.0
+                return kind, 0.0
         return "O", 0.0
 
     def weight(self, text: str) -> float:
@@ -164,16 +185,19 @@ def learn(examples: DataFrame) -> Grammar:
         yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array([seen[t] for t in kept], pa.int64()), pa.array([toxic[t] for t in kept], pa.int64())], ["term", "n", "n_toxic"])
 
     counted = examples.select("text", "label_value").mapInArrow(count, "term string, n long, n_toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    marked = counted.where((F.col("n_toxic") >= 3) & (F.col("n_toxic") * 20 >= F.col("n") * 19) | (F.col("term") == ""))
-    found = marked.orderBy(F.col("term") != "", F.desc("n_toxic"), "term").limit(LEXICON).collect()
-    n, n_toxic = next(((r.n, r.n_toxic) for r in found if r.term == ""), (0, 0))
+    always = F.col("term").isin("", *INSULTS, *THREATS)
+    marking = (F.col("n_toxic") >= 3) & (F.col("n_toxic") * 20 >= F.col("n") * 19)
+    marked = counted.withColumn("marking", marking).where(F.col("marking") | always)
+    found = marked.orderBy(~always, F.desc("n_toxic"), "term").limit(LEXICON).collect()
+    counts = {r.term: (r.n, r.n_toxic) for r in found}
+    n, n_toxic = counts.get("", (0, 0))
     share = (n_toxic + 1) / (n + 2)
     candidates = {}
     for r in found:
         # Bits by which the term's documents are more often toxic than chance; 17 bits: once in a hundred thousand terms.
         inside = (r.n_toxic + 0.1) / (r.n + 0.2)
         surprise = r.n * (inside * math.log2(inside / share) + (1 - inside) * math.log2((1 - inside) / (1 - share)))
-        if r.term and surprise >= 17:
+        if r.term and r.marking and surprise >= 17:
             candidates[r.term] = min(6.0, 2 + math.log(inside / (1 - inside)) / 2)
 
     def held(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +215,7 @@ def learn(examples: DataFrame) -> Grammar:
         if len(set(holders[t]) - explained) >= 2:
             lexicon[t] = candidates[t]
             explained.update(holders[t])
-    return Grammar(lexicon)
+    return Grammar(lexicon, known_weights(counts))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", threshold: float = 0.5, sample: int = SAMPLE) -> DataFrame:

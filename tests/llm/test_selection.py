@@ -56,6 +56,17 @@ def test_clauses_weigh_more_than_words():
     assert grammar.weight("nothing bad") == 0
 
 
+def test_ordinary_uses_of_known_words_are_clean(spark):
+    ordinary = ["They beat them 3-0 at home.", "A disgusting smell rose from the bins.", "Burn these letters, she thought.", "The losers of the match went home."]
+    aimed = ["I will kill you", "You are a worthless idiot"]
+    clean = lambda grammar, texts: [bool(s < 0.5) for s in grammar.score(np.array([grammar.weight(t) for t in texts]))]
+    assert clean(toxicity.Grammar({}), ordinary) == [True] * 4 and clean(toxicity.Grammar({}), aimed) == [False] * 2
+    # Labelled documents lower a word to nothing, or confirm it.
+    rows = [("We will beat you at chess", 0)] * 3 + [("what a moron", 1)] * 2 + [("plain words", 0)] * 20
+    grammar = toxicity.learn(spark.createDataFrame(rows, "text string, label_value int"))
+    assert grammar.weight("We will beat you at chess") == 0 and clean(grammar, ["a moron", "I will kill you"]) == [False] * 2
+
+
 def test_pairs_count_in_the_factorisation_machine():
     """Each feature alone tells nothing: only both together do."""
     rows = [(np.array([0, 1, 2]), np.array([1.0, a, b])) for a in (-1.0, 1.0) for b in (-1.0, 1.0)] * 50
