@@ -21,8 +21,9 @@ from salvage.llm.encoding import SharedTokenizer
 
 #: Documents packed together. Each group leaves at most about one sequence part empty.
 GROUP = 8192
-#: Fillings tried per group before the best packing so far is taken.
-SEARCH_STEPS = 5_000
+#: Fillings tried per group before the best packing so far is taken, and those added for each sequence:
+#: one packing takes a filling for every sequence, so this allows several whole ones however long the texts are.
+SEARCH_STEPS, STEPS_PER_SEQUENCE = 20_000, 4
 CUT = "doc_id long, pack_group long, n_ids long, crcs array<long>"
 PLACED = "doc_id long, n_ids long, crcs array<long>, first_full long, tail_sequence long, tail_offset long"
 
@@ -68,12 +69,13 @@ def fillings(sizes: list[int], counts: dict[int, int], room: int) -> Iterator[tu
 
 
 def complete_bins(lengths: list[int], room: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
-    """The packing of fewest bins found: provably best when it meets the lower bound or the search ends early."""
+    """The packing of fewest bins found; provably best only when it meets the lower bound, as not every filling is tried."""
     best = best_fit(lengths, room)
     total = sum(lengths)
     least = max(-(-total // room), sum(2 * n > room for n in lengths))
     if len(best) <= least:
         return best
+    steps += STEPS_PER_SEQUENCE * len(best)
     by_size: dict[int, list[int]] = {}
     for i, n in enumerate(lengths):
         by_size.setdefault(n, []).append(i)
