@@ -9,6 +9,10 @@ Shares are whole numbers of blocks in a cycle, so the schedule of one cycle
 repeats and any block's slot follows from it by arithmetic. When a source has
 no documents left, the others go on in their proportions: every document is in
 the mix once.
+
+Sources too small for a stream of blocks share one with others of about their
+size, which weighs as much as all of them together. In it, document k of a
+source of weight w comes between k/w and (k+1)/w in the stream's own time.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from salvage.functions.bind import let
 CYCLE = 1000
 #: Documents in a block.
 BLOCK = 16
-#: Sources that hold less than this share of the documents, and have no weight of their own, share one.
+#: Sources that hold less than this share of the documents, and have no weight of their own, share a stream.
 OWN_SHARE = 1 / 200
 #: Rows that are numbered together.
 NUMBERED = 50_000
@@ -101,18 +105,21 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key:
     ``mix_position`` gives the order; ``mix_slot`` and ``mix_phase`` tell the
     block's slot, and after how many exhausted sources it comes. ``weights``
     names target weights by source; null is a source of its own. Other
-    sources, or all if there are no weights, count by the root of their size,
-    and small ones share one weight. Rows of a source come in the order of a
-    hash of ``order``; repeated rows are mixed one by one.
+    sources, or all if there are no weights, count by the root of their size.
+    Rows of a source come in the order of a hash of ``order``; repeated rows
+    are mixed one by one.
     """
     sizes = docs.groupBy(F.col(key).alias("source")).count()
     total = docs.count()
     named = [s for s in weights or {} if s is not None]
     own = F.col("source").isin(named) | (F.col("count") >= total * OWN_SHARE) | F.col("source").isNull()
-    large = sizes.where(F.coalesce(own, F.lit(True))).orderBy(F.desc("count"), "source").collect()  # at most as many as have weights or such a share
-    rest = total - sum(r["count"] for r in large)
-    counts = {i: r["count"] for i, r in enumerate(large, 1)} | ({0: rest} if rest else {})
-    targets = {i: n**DAMPING / total**DAMPING for i, n in counts.items()}
+    own = F.coalesce(own, F.lit(True))
+    large = sizes.where(own).orderBy(F.desc("count"), "source").collect()  # at most as many as have weights or such a share
+    # Small sources fall into classes by the binary digits of their size: those of a class run out at about the same time.
+    small = sizes.where(~own).select(F.col("source").alias("small_source"), F.col("count").alias("small_count"), F.length(F.bin("count")).alias("digits"))
+    classes = small.groupBy("digits").agg(F.sum("small_count").alias("count"), F.sum(F.col("small_count") ** DAMPING).alias("weight")).collect()
+    counts = {i: r["count"] for i, r in enumerate(large, 1)} | {-r.digits: r["count"] for r in classes}
+    targets = {i: r["count"]**DAMPING / total**DAMPING for i, r in enumerate(large, 1)} | {-r.digits: r.weight / total**DAMPING for r in classes}
     targets |= {i: weights[r.source] for i, r in enumerate(large, 1) if weights and r.source in weights}
     phases = plan({i: -(-n // BLOCK) for i, n in counts.items()}, targets)
 
@@ -120,12 +127,20 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, key:
     docs = docs.select(F.struct("*").alias("mix_document"), F.col(key).alias("mix_key"), F.xxhash64(order).alias("mix_hash"), F.col(order).alias("mix_order"))
     streams = spark.createDataFrame([(r.source, i, -(-r["count"] // NUMBERED)) for i, r in enumerate(large, 1)], "mix_source string, mix_stream int, mix_parts int")
     # Numbering a source's rows in parts keeps a large source from landing in one task.
-    known = docs.join(F.broadcast(streams), F.col("mix_key").eqNullSafe(F.col("mix_source")), "left")
-    known = known.withColumn("mix_stream", F.coalesce("mix_stream", F.lit(0))).withColumn("mix_part", F.pmod("mix_hash", F.coalesce("mix_parts", F.lit(max(1, -(-rest // NUMBERED))))))
+    known = docs.join(F.broadcast(streams), F.col("mix_key").eqNullSafe(F.col("mix_source")))
+    numbering = ["mix_document", "mix_hash", "mix_order", "mix_stream", "mix_part", "mix_time"]
+    known = known.withColumns({"mix_part": F.pmod("mix_hash", "mix_parts"), "mix_time": F.lit(0.0)}).select(numbering)
+    if classes:
+        nth = F.row_number().over(Window.partitionBy("mix_key").orderBy("mix_hash", "mix_order")) - 1
+        begun = F.pmod(F.xxhash64("mix_key"), F.lit(1 << 20)) / (1 << 20)  # sources of one size take turns
+        class_parts = F.create_map(*(F.lit(x) for r in classes for x in (r.digits, -(-r["count"] // NUMBERED))))
+        timed = docs.join(small, F.col("mix_key") == F.col("small_source")).withColumn("mix_time", (nth + begun) / F.col("small_count") ** DAMPING)
+        part = F.floor(F.col("mix_time") / F.pow(F.lit(2.0), F.col("digits") * DAMPING) * class_parts[F.col("digits")])
+        known = known.unionByName(timed.withColumns({"mix_stream": -F.col("digits"), "mix_part": part}).select(numbering))
     parts = known.select(F.col("mix_stream").alias("in_stream"), F.col("mix_part").alias("in_part"))
     before = Window.partitionBy("in_stream").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.groupBy("in_stream", "in_part").count().withColumn("mix_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    within = Window.partitionBy("mix_stream", "mix_part").orderBy("mix_hash", "mix_order")
+    within = Window.partitionBy("mix_stream", "mix_part").orderBy("mix_time", "mix_hash", "mix_order")
     numbered = known.withColumn("mix_row", F.row_number().over(within) - 1).join(
         offsets, (F.col("mix_stream") == F.col("in_stream")) & (F.col("mix_part") == F.col("in_part")))
 

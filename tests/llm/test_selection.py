@@ -105,6 +105,18 @@ def test_mix_keeps_every_row(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_many_small_sources_keep_their_own_shares(spark):
+    rows = [(i, "big" if i < 3000 else f"small {i % 600}") for i in range(9000)]
+    placed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string")).orderBy("mix_position").collect()
+    assert sorted(r.doc_id for r in placed) == list(range(9000)) and len({r.mix_position for r in placed}) == 9000
+    share = 3000**0.5 / (3000**0.5 + 600 * 10**0.5)
+    for end in (1000, 3000, 5000):
+        first = [r.source for r in placed[:end]]
+        assert abs(first.count("big") - share * end) <= 2 * mixing.BLOCK
+        given = [first.count(f"small {i}") for i in range(600)]
+        assert max(abs(n - end * (1 - share) / 600) for n in given) < 1.1
+
+
 def test_neighbours_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
