@@ -5,7 +5,7 @@ is stored in the lists of all centroids that are nearly as close as its
 closest one, so vectors near a boundary are found from both sides. A graph
 that links each centroid to its nearest ones leads to the lists worth reading:
 those not much farther from the query than the closest, by a ratio that is
-tried out on the sample.
+tried out on the sample. Queries that find too few vectors there read more lists.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 SAMPLE = 40_000
 #: Distinct vectors per list aimed at, and centroids at most (they are sent to all executors).
 LIST_SIZE, MOST_LISTS = 160, 4096
+#: Clusters of less than one part in so many of the size aimed at are merged.
+SMALLEST = 4
+#: Queries with too few neighbours look at so many times more lists.
+WIDER = 4
 #: A vector is stored with all centroids at most this much farther than its closest one, up to a number.
 STORE_RATIO, STORE_VIEW = 1.03, 8
 #: Links of each centroid.
@@ -76,7 +80,7 @@ class Centroids:
 def cluster(sample: np.ndarray, lists: int) -> Centroids:
     """About ``lists`` centroids with about equal shares of the unit vectors in ``sample``."""
     rng, limit = np.random.default_rng(11), max(1, len(sample) // max(1, lists))
-    open_parts, points = [np.arange(len(sample))], []
+    open_parts, sums, sizes = [np.arange(len(sample))], [], []
     while open_parts:
         part = open_parts.pop()
         vectors, branches = sample[part], min(16, -(-len(part) // limit))
@@ -84,15 +88,24 @@ def cluster(sample: np.ndarray, lists: int) -> Centroids:
             means = vectors[rng.choice(len(part), branches, replace=False)]
             for _ in range(8):
                 nearest = (vectors @ means.T).argmax(1)
-                sums = np.stack([np.bincount(nearest, vectors[:, d], branches) for d in range(vectors.shape[1])], 1)
-                means = np.where(np.bincount(nearest, minlength=branches)[:, None] > 0, sums, means)
+                totals = np.stack([np.bincount(nearest, vectors[:, d], branches) for d in range(vectors.shape[1])], 1)
+                means = np.where(np.bincount(nearest, minlength=branches)[:, None] > 0, totals, means)
                 means = unit(means)
             parts = [part[nearest == b] for b in range(branches) if (nearest == b).any()]
             if len(parts) > 1:
                 open_parts += parts
                 continue
-        points.append(unit(vectors.sum(0, keepdims=True))[0])
-    points = np.array(points).reshape(len(points), sample.shape[1])
+        sums.append(vectors.sum(0))
+        sizes.append(len(part))
+    sums, sizes = np.array(sums).reshape(len(sums), sample.shape[1]), np.array(sizes)
+    while len(sizes) > 1 and sizes.min() * SMALLEST < limit:  # the smallest joins its nearest
+        i, points = sizes.argmin(), unit(sums)
+        near = points @ points[i]
+        near[i] = -np.inf
+        j = near.argmax()
+        sums[j], sizes[j] = sums[j] + sums[i], sizes[j] + sizes[i]
+        sums, sizes = np.delete(sums, i, 0), np.delete(sizes, i)
+    points = unit(sums)
     links = np.stack([np.argsort(-(points @ p), kind="stable")[:LINKS + 1] for p in points]) if len(points) else np.zeros((0, 1), int)
     return Centroids(points, links)
 
@@ -137,7 +150,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
 
     One row per neighbour: ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``, the cosine in double precision; ties go to the smaller id. A
-    vector is not its own neighbour. Null, zero and non-finite vectors, null
+    vector is not its own neighbour. Fewer than ``k`` are found only if there
+    are no more. Null, zero and non-finite vectors, null
     ids and vectors of another length than most take no part.
 
     Equal vectors are searched once. Of each such group only the ``k + 1``
@@ -165,18 +179,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
             for batch in batches:
                 for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                     at, distance = centroids.value.nearest(unit(matrix(part.column("embedding"))), view)
-                    row, column = np.nonzero(distance <= np.maximum(distance[:, :1] * ratio, 1e-9))
+                    near = distance <= np.maximum(distance[:, :1] * ratio, 1e-9) if ratio < np.inf else np.ones(distance.shape, bool)
+                    row, column = np.nonzero(near)
                     taken = part.take(pa.array(row))
                     yield pa.RecordBatch.from_arrays([pa.array(at[row, column].astype("int32")), *taken.columns], ["list", *taken.schema.names])
         return assign
 
     query_groups = given.where("is_query").select("vec_id", "embedding").join(groups.select("embedding", "vec_group"), "embedding").select(F.col("vec_id").alias("query_id"), F.col("vec_group").alias("query_group"), "embedding").checkpoint()
     stored = groups.select("vec_group", "embedding").mapInArrow(lists(STORE_VIEW, STORE_RATIO), "list int, vec_group long, embedding array<float>")
-    probes = query_groups.dropDuplicates(["query_group"]).select("query_group", "embedding").mapInArrow(lists(view, ratio), "list int, query_group long, embedding array<float>")
     # Lists grow with the data once there are as many as allowed; then each is dealt out over several tasks.
     shards = max(1, -(-2 * n // (min(MOST_LISTS, -(-n // LIST_SIZE)) * SHARD)))
     stored = stored.withColumn("shard", F.pmod(F.xxhash64("vec_group"), F.lit(shards)).cast("int"))
-    probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
 
     def compare(probes: pa.Table, stored: pa.Table) -> pa.Table:
         found = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
@@ -190,11 +203,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
                 found.append((np.repeat(query_ids[i:i + 1000], best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_group", "vec_group", "score"])
 
-    near = probes.groupBy("list", "shard").cogroup(stored.groupBy("list", "shard")).applyInArrow(compare, FOUND)
-    # The same pair can be met in several lists; the matrix product's last bits depend on its shape.
-    near = near.groupBy("query_group", "vec_group").agg(F.max("score").alias("score"))
-    ranked = near.withColumn("nth", F.row_number().over(Window.partitionBy("query_group").orderBy(F.desc("score"), "vec_group"))).where(F.col("nth") <= k + 1)
-    ids = ranked.join(groups.select("vec_group", "ids"), "vec_group").select("query_group", "score", F.explode("ids").alias("vec_id"))
-    pairs = query_groups.select("query_id", "query_group").join(ids, "query_group").where("query_id <> vec_id")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    def search(queries: DataFrame, view: int, ratio: float) -> DataFrame:
+        probes = queries.dropDuplicates(["query_group"]).select("query_group", "embedding").mapInArrow(lists(view, ratio), "list int, query_group long, embedding array<float>")
+        probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+        near = probes.groupBy("list", "shard").cogroup(stored.groupBy("list", "shard")).applyInArrow(compare, FOUND)
+        # The same pair can be met in several lists; the matrix product's last bits depend on its shape.
+        near = near.groupBy("query_group", "vec_group").agg(F.max("score").alias("score"))
+        ranked = near.withColumn("nth", F.row_number().over(Window.partitionBy("query_group").orderBy(F.desc("score"), "vec_group"))).where(F.col("nth") <= k + 1)
+        ids = ranked.join(groups.select("vec_group", "ids"), "vec_group").select("query_group", "score", F.explode("ids").alias("vec_id"))
+        pairs = queries.select("query_id", "query_group").join(ids, "query_group").where("query_id <> vec_id")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").checkpoint()
+
+    result = search(query_groups, view, ratio)
+    while view < len(found.points) or ratio < np.inf:
+        full = result.where(F.col("rank") == k).select("query_id")
+        short = query_groups.join(full, "query_id", "left_anti").checkpoint()
+        if short.isEmpty():
+            break
+        view, ratio = min(len(found.points), view * WIDER), np.inf
+        result = result.join(full, "query_id", "left_semi").unionByName(search(short, view, ratio))
+    return result

@@ -140,6 +140,23 @@ def test_neighbours_equal_all_pairs(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_short_searches_read_more_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "search_width", lambda *_: (1, 1.0))  # only the closest list at first
+    rng = np.random.default_rng(6)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1200, 16)))], "vec_id long, embedding array<float>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 40 == 0, 400).groupBy("query_id").count().collect()
+    assert len(found) == 30 and {r["count"] for r in found} == {400}
+    assert neighbours.nearest_vectors(table.where("vec_id < 4"), F.lit(True)).count() == 12
+
+
+def test_no_list_for_a_handful():
+    rng = np.random.default_rng(6)
+    crowd = neighbours.unit(rng.normal(size=(20, 16)))[np.arange(1000) % 20 * (np.arange(1000) % 50 > 0)]
+    sample = neighbours.unit(np.concatenate([crowd + rng.normal(size=(1000, 16)) * 0.01, rng.normal(size=(6, 16))]))
+    found = neighbours.cluster(sample, 10)
+    assert np.bincount((sample @ found.points.T).argmax(1)).min() >= 1006 // 10 // neighbours.SMALLEST
+
+
 def test_fingerprints(spark):
     rng = random.Random(9)
     long = " ".join(f"{rng.choice(WORDS)}{rng.randrange(99)}" for _ in range(4000))
