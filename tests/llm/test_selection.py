@@ -188,3 +188,14 @@ def test_repeated_passages_are_cut(spark):
     assert kept[1].text == " ".join(texts[1].split()[:60]) and kept[1].n_chars == len(kept[1].text) and 5 not in kept
     assert all(kept[i].text == texts[i] for i in (0, 2, 3, 6, 7, 8, 9)) and kept[None].text == shared
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_every_separate_passage_is_found(spark):
+    rng = random.Random(21)
+    new = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.randrange(999)}" for _ in range(n))
+    opening, ending, notice = new(60), new(60), new(55)
+    texts = [f"{opening} {new(80)} {ending}", f"{opening} {new(80)} {ending}", f"{new(20)} {notice}", " ".join(f"{new(70)} {notice}" for _ in range(4))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for parts in (1, 4):
+        found = sorted((r.doc_id, r.first_word, r.end_word) for r in passages.repeated_passages(docs.repartition(parts)).collect())
+        assert found == [(1, 0, 60), (1, 140, 200)] + [(3, i * 125 + 70, i * 125 + 125) for i in range(4)]
