@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salvage.llm import mixing, neighbours, packing, passages, quality, records, simhash, token_counts, toxicity
+from salvage.llm import mixing, neighbours, packing, passages, quality, records, resampling, simhash, token_counts, toxicity, url_filter
 from salvage.llm.encoding import SharedTokenizer
+from salvage.llm.url_filter import ListedRule
 from salvage.session import ensure_checkpoint_dir, scratch_path
 from salvage.sources.tables import read_table
 
@@ -20,6 +21,14 @@ from salvage.sources.tables import read_table
 CONTEXT = 512
 SEQUENCE = 2048
 WORD_VOCABULARY = 49_408
+#: Verdicts that were settled by hand; rules for other pages are learned from what these say.
+SITE_RULES = (
+    ListedRule("org", "/", "allow"),
+    ListedRule("example.org", "/es/", "block"),
+    ListedRule("example.org", "/en/1", "block"),
+    ListedRule("com", "/fr/", "allow"),
+    ListedRule("com", "/de/", "block"),
+)
 
 
 def tokenizer(spark: SparkSession, name: str) -> SharedTokenizer:
@@ -77,3 +86,13 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Find every passage of 50 words or more that an earlier document holds too."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def filter_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(read_table(spark, root, "pages"), SITE_RULES)
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw the twentieth of all documents that resembles the benchmark's texts."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), percent=5)
