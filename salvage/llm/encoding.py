@@ -8,7 +8,9 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 # Texts of these characters only can be cut wherever a letter is followed by something else or a space
@@ -17,8 +19,10 @@ from pyspark.sql import SparkSession
 PLAIN = re.compile(r"[ \n!-~À-įı-ɏ]*")
 WORD = r"(?:[^\W\d_]+|(?:[^ \n\w]|_)+[^\W\d_]*|\d+[^\W\d_]*)"
 PIECE, PIECE_WITH_BLANKS = re.compile(WORD), re.compile(rf"[ \n]*{WORD}|[ \n]+")
-#: Words whose ids one Python worker keeps; at about 150 bytes each.
-KEPT_WORDS = 300_000
+#: Words after which those not used again are forgotten; a running task keeps twice as many at most, at about 150 bytes each.
+KEPT_WORDS = 150_000
+#: Words that are encoded in one text.
+JOINED_WORDS = 1000
 #: Texts that are cut into words at a time.
 SLICE = 200
 
@@ -44,8 +48,10 @@ class WordEncoder:
         self.by_word = any(s.get("type") == "ByteLevel" for s in steps) and not any(s.get("add_prefix_space") for s in steps)
         spaced, joined, upper, lower = self._ids([" a\n b ", "a", "A", "b"])
         # Tokenizers that ignore case and blanks have fewer distinct words to look up.
-        self.folds_case, self.pieces = upper == joined, PIECE if spaced == joined + lower else PIECE_WITH_BLANKS
+        self.folds_case, self.ignores_blanks = upper == joined, spaced == joined + lower
+        self.pieces = PIECE if self.ignores_blanks else PIECE_WITH_BLANKS
         self.words: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -58,11 +64,28 @@ class WordEncoder:
     def _is_plain(self, text: str) -> bool:
         return self.by_word and PLAIN.fullmatch(text) is not None and not any(s in text for s in self.special)
 
+    def forget(self) -> None:
+        """Free the memory of all words."""
+        self.words, self.earlier = {}, {}
+
     def _learn(self, pieces: set[str]) -> None:
         if len(self.words) > KEPT_WORDS:
-            self.words.clear()
-        new = [p for p in pieces if p not in self.words]
-        self.words.update(zip(new, self._ids(new)))
+            self.words, self.earlier = {}, self.words
+        missing = pieces - self.words.keys()
+        known = missing & self.earlier.keys()
+        self.words.update((p, self.earlier[p]) for p in known)
+        new = list(missing - known)
+        self.words.update(zip(new, self._joined_ids(new) if self.ignores_blanks else self._ids(new)))
+
+    def _joined_ids(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece, many encoded as one text with blanks between them: half the work of encoding each."""
+        for at in range(0, len(pieces), JOINED_WORDS):
+            part = pieces[at:at + JOINED_WORDS]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.cumsum([0, *(len(p) + 1 for p in part)])
+            ends = 4 * np.searchsorted([begin for begin, _ in found.offsets], begins)
+            ids = array("I", found.ids).tobytes()
+            yield from (ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist()))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         collecting = gc.isenabled()
@@ -87,6 +110,9 @@ class PieceEncoder:
         for text in texts:
             yield array("I", self.model.encode(text)).tobytes()
 
+    def forget(self) -> None:
+        """Nothing is kept between texts."""
+
 
 _LOADED: dict[str, WordEncoder | PieceEncoder] = {}
 
@@ -101,8 +127,12 @@ class SharedTokenizer:
         self.kind = PieceEncoder if path.endswith(".model") else WordEncoder
         self.content = spark.sparkContext.broadcast(content)
 
-    def encoder(self) -> WordEncoder | PieceEncoder:
-        """The encoder of this Python worker, loaded at its first use."""
+    @contextmanager
+    def encoder(self) -> Iterator[WordEncoder | PieceEncoder]:
+        """The encoder of this Python worker, loaded at its first use; its words go when the task ends."""
         if self.digest not in _LOADED:
             _LOADED[self.digest] = self.kind(self.content.value)
-        return _LOADED[self.digest]
+        try:
+            yield _LOADED[self.digest]
+        finally:
+            _LOADED[self.digest].forget()

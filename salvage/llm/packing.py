@@ -43,29 +43,28 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def fillings(sizes: list[int], counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
-    """Undominated fillings of ``room`` by at most two pieces of the ``sizes`` still left, fullest first.
+def fillings(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
+    """Undominated fillings of ``room`` by at most two of the pieces left, fullest first.
 
-    A single piece dominates every smaller one, and a pair is only worth
-    trying if it fills more than the largest single piece does.
+    ``counts`` says how many pieces of each size are left. A single piece
+    dominates every smaller one, and a pair is only worth trying if it fills
+    more than the largest single piece does.
     """
-    have = [s for s in sizes if counts[s] and s <= room]
-    if not have:
+    have = counts[:room + 1].nonzero()[0]
+    if not len(have):
         yield ()
         return
-    largest, pairs = have[-1], {}
-    low, high = 0, len(have) - 1
-    while low <= high:
-        total = have[low] + have[high]
-        if total > room:
-            high -= 1
-            continue
-        if total > largest and (low < high or counts[have[low]] > 1):
-            pairs.setdefault(total, (have[high], have[low]))
-        low += 1
-    for total in sorted(pairs, reverse=True)[:3]:
-        yield pairs[total]
-    yield (largest,)
+    at, beside = np.arange(len(have)), have.searchsorted(room - have, "right") - 1  # the largest piece that fits beside each
+    pairs = have + have[beside]
+    pairs[at >= beside + (counts[have] > 1)] = 0
+    for _ in range(3):
+        i = int(pairs.argmax())  # of equal pairs the most uneven one
+        total = pairs[i]
+        if total <= have[-1]:
+            break
+        yield int(have[beside[i]]), int(have[i])
+        pairs[pairs == total] = 0
+    yield (int(have[-1]),)
 
 
 def complete_bins(lengths: list[int], room: int, steps: int = SEARCH_STEPS) -> list[list[int]]:
@@ -79,10 +78,10 @@ def complete_bins(lengths: list[int], room: int, steps: int = SEARCH_STEPS) -> l
     by_size: dict[int, list[int]] = {}
     for i, n in enumerate(lengths):
         by_size.setdefault(n, []).append(i)
-    sizes, counts = sorted(by_size), {n: len(v) for n, v in by_size.items()}
+    counts = np.bincount(lengths)
     bins: list[tuple[int, ...]] = []
     # Each level holds the choices for one bin: how to fill the room around its longest piece.
-    levels, waste, wastes = [_choices(sizes, counts, room)], 0, []
+    levels, waste, wastes = [_choices(counts, room)], 0, []
     while levels and steps:
         steps -= 1
         if len(bins) == len(levels):  # back from the level above: undo this level's choice
@@ -103,28 +102,28 @@ def complete_bins(lengths: list[int], room: int, steps: int = SEARCH_STEPS) -> l
         bins.append(chosen)
         wastes.append(empty)
         waste += empty
-        if not any(counts.values()):
+        if not counts.any():
             if len(bins) < len(best):
                 left = {n: list(v) for n, v in by_size.items()}
                 best = [[left[n].pop() for n in b] for b in bins]
             if len(best) <= least:
                 break
             continue
-        levels.append(_choices(sizes, counts, room))
+        levels.append(_choices(counts, room))
     return best
 
 
-def _choices(sizes: list[int], counts: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+def _choices(counts: np.ndarray, room: int) -> Iterator[tuple[int, ...]]:
     """Whole bins around the longest piece left, fullest first; each is filled up until nothing more fits."""
-    longest = next(n for n in reversed(sizes) if counts[n])
+    longest = int(counts.nonzero()[0][-1])
     found = []
     counts[longest] -= 1
-    for first in fillings(sizes, counts, room - longest):
+    for first in fillings(counts, room - longest):
         chosen = [longest, *first]
         for n in first:
             counts[n] -= 1
         while first:
-            first = next(fillings(sizes, counts, room - sum(chosen)))
+            first = next(fillings(counts, room - sum(chosen)))
             for n in first:
                 counts[n] -= 1
             chosen += first
@@ -151,16 +150,17 @@ def pack_documents(docs: DataFrame, tokenizer: SharedTokenizer, room: int, end_i
     each on its own.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = tokenizer.encoder(), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            sizes, crcs = [], []
-            for ids in encoder.encode(batch.column(2).to_pylist()):
-                ids += end
-                sizes.append(len(ids) // 4)
-                crcs.append([zlib.crc32(ids[at:at + 4 * room]) for at in range(0, len(ids), 4 * room)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(crcs, pa.list_(pa.int64()))],
-                ["doc_id", "pack_group", "n_ids", "crcs"])
+        end = np.array([end_id], "<u4").tobytes()
+        with tokenizer.encoder() as encoder:
+            for batch in batches:
+                sizes, crcs = [], []
+                for ids in encoder.encode(batch.column(2).to_pylist()):
+                    ids += end
+                    sizes.append(len(ids) // 4)
+                    crcs.append([zlib.crc32(ids[at:at + 4 * room]) for at in range(0, len(ids), 4 * room)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(crcs, pa.list_(pa.int64()))],
+                    ["doc_id", "pack_group", "n_ids", "crcs"])
 
     def place(rows: pa.Table) -> pa.Table:
         n_ids = rows.column("n_ids").to_numpy()

@@ -67,19 +67,20 @@ def write_records(docs: DataFrame, tokenizer: SharedTokenizer, folder: str, end_
     end = np.array([end_id], f"<u{width}").tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, name, position, ids = tokenizer.encoder(), None, f"shard-{uuid.uuid4().hex}.rec", 0, 0
+        out, name, position, ids = None, f"shard-{uuid.uuid4().hex}.rec", 0, 0
         try:
-            for batch in batches:
-                store, path = fs.FileSystem.from_uri(folder)
-                out = out or store.open_output_stream(f"{path}/{name}")
-                rows = []
-                for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                    payload = (found if width == 4 else np.frombuffer(found, "<u4").astype("<u2").tobytes()) + end
-                    record, n = frame(payload), len(payload) // width
-                    out.write(record)
-                    rows.append((doc_id, name, position, ids, n, width))
-                    position, ids = position + len(record), ids + n
-                yield _batch(rows, INDEX_SCHEMA)
+            with tokenizer.encoder() as encoder:
+                for batch in batches:
+                    store, path = fs.FileSystem.from_uri(folder)
+                    out = out or store.open_output_stream(f"{path}/{name}")
+                    rows = []
+                    for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+                        payload = (found if width == 4 else np.frombuffer(found, "<u4").astype("<u2").tobytes()) + end
+                        record, n = frame(payload), len(payload) // width
+                        out.write(record)
+                        rows.append((doc_id, name, position, ids, n, width))
+                        position, ids = position + len(record), ids + n
+                    yield _batch(rows, INDEX_SCHEMA)
         finally:
             if out:
                 out.close()

@@ -29,10 +29,10 @@ def count_tokens(docs: DataFrame, tokenizer: SharedTokenizer, cache: str, limit:
     stored = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == tokenizer.digest)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer.encoder()
-        for batch in batches:
-            counts = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["content", "n_tokens"])
+        with tokenizer.encoder() as encoder:
+            for batch in batches:
+                counts = [len(ids) // 4 for ids in encoder.encode(batch.column(1).to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["content", "n_tokens"])
 
     # One row stands for all copies of a text: copies within a task fall together before the shuffle.
     chosen = keyed.groupBy("content").agg(F.min("doc_id").alias("doc_id")).join(stored, "content", "left_anti")

@@ -143,7 +143,7 @@ def test_bin_completion_beats_best_fit():
         first = len(packing.best_fit(lengths, 20))
         assert fewest_bins(lengths, 20) <= len(found) <= first
         better += len(found) < first
-    assert len(packing.complete_bins([9, 8, 6, 6, 6, 5], 20)) == 2 and better >= 0
+    assert len(packing.complete_bins([9, 8, 6, 6, 6, 5], 20)) == 2 and better > 0
 
 
 def test_groups_of_long_texts_are_searched_to_the_end():

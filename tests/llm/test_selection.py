@@ -52,7 +52,7 @@ def test_clauses_weigh_more_than_words():
     grammar = toxicity.Grammar({"grub*": 4.0})
     plain, aimed, denied, quoted = (grammar.weight(t) for t in ("a grubnol here", "you are a grubnol", "he is not grubnol", "she said that someone is a grubnol"))
     assert aimed > plain > quoted > 0 and plain > denied > 0
-    assert grammar.weight("i will kill you") > grammar.weight("they kill time") == 0 or grammar.weight("kill time") == 0
+    assert grammar.weight("i will kill you") > grammar.weight("they kill time") == 0
     assert grammar.weight("nothing bad") == 0
 
 
