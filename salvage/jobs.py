@@ -8,7 +8,8 @@ own ``Policy`` and call the operators directly for another deployment.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from dataclasses import replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +19,16 @@ from salvage.functions import numbers as N
 from salvage.functions import temporal as TM
 from salvage.functions.payload import PAYLOAD
 from salvage.functions.text import norm_type, ts_lit
-from salvage.operators import cdc, marks, metrics, recover, sinks, targets, triage
+from salvage.operators import cdc, changes, marks, metrics, recover, sinks, targets, triage
 from salvage.operators import repair as R
 from salvage.operators import upsert as U
 from salvage.operators import validate as V
 from salvage.plans import drain as DR
+from salvage.plans import nightly, outage
 from salvage.plans import replay as RP
 from salvage.policy import CDC_TYPES, TRANSPORT_TYPES, Policy
-from salvage.session import ensure_checkpoint_dir, materialize, scratch_path, use_utc
+from salvage.session import ensure_checkpoint_dir, materialize, scratch_path, store_path, use_utc
+from salvage.sources.store import RunStore
 from salvage.sources.tables import dead_letters, read_table
 from salvage.sources.tables import scan_dead_letters as scan_envelope
 from salvage.streaming import counter_stream, triage_stream
@@ -299,25 +302,30 @@ def route_to_targets(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- sinks -----------------------------------------------------------------------------------
 
-def _appended(spark: SparkSession, rows: DataFrame, sink: str) -> DataFrame:
-    """Append rows to a new sink table in the shared folder, each id once, and return what the table holds."""
-    ensure_checkpoint_dir(spark)
-    path = scratch_path(spark, sink)
-    sinks.append_once(spark, rows, path, ["dlq_id"])
-    return spark.read.parquet(path)
+def _store(spark: SparkSession, name: str) -> RunStore:
+    """The tables that a job keeps between runs, if ``spark.salvage.store`` names a folder for them."""
+    return RunStore(spark, store_path(spark, name))
+
+
+def _appended(spark: SparkSession, rows: DataFrame, sink: str, step: str, keys: tuple[str, ...] = ("dlq_id",)) -> DataFrame:
+    """Append rows to a sink table, each key once however often the job runs, and return what the table holds."""
+    store = _store(spark, "sinks")
+    store.append(f"{DEPLOYMENT.as_of_utc.isoformat()} {step}", sink, rows, keys)
+    return store.read(sink).drop("run")
 
 
 def quarantine_triaged(spark: SparkSession, root: str) -> DataFrame:
     t = _triaged(spark, root).filter(F.col("route") == "manual")
-    return _appended(spark, sinks.quarantine_rows(t, F.col("reason"), DEPLOYMENT), "quarantine")
+    return _appended(spark, sinks.quarantine_rows(t, F.col("reason"), DEPLOYMENT), "quarantine", "triage")
 
 
 def archive_discards(spark: SparkSession, root: str) -> DataFrame:
-    return _appended(spark, sinks.archive_discards(_dlq(spark, root), DEPLOYMENT), "quarantine")
+    return _appended(spark, sinks.archive_discards(_dlq(spark, root), DEPLOYMENT), "quarantine", "discards")
 
 
 def requeue_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return _appended(spark, sinks.requeue_outbox(_triaged(spark, root).filter(F.col("route") == "requeue"), DEPLOYMENT), "outbox")
+    rows = sinks.requeue_outbox(_triaged(spark, root).filter(F.col("route") == "requeue"), DEPLOYMENT)
+    return _appended(spark, rows, "outbox", "triage", ("dlq_id", "retry_count")).drop("retry_count")
 
 
 def manual_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -595,19 +603,36 @@ def upsert_patch(spark: SparkSession, root: str) -> DataFrame:
     return U.upsert_patch(read_table(spark, root, "target_events"), rows, reg[EVENTS_TABLE])
 
 
-def direct_replay(spark: SparkSession, root: str) -> DataFrame:
+def _outage_rows(spark: SparkSession, root: str) -> tuple[DataFrame, dict]:
+    """Rows whose insert failed for an outage, their payload as sent, and whether it ``fits`` the destination."""
     df, reg = _strict_payloads(spark, root)
     df = df.filter(triage.is_operational_insert_error(F.col("error_type"), F.col("error_message")))
     df = R.project_to_schema(df, reg)
-    errs = R.per_target(reg, lambda t: F.concat(V.per_key(t, [V.type_errors_of]), V.per_key(t, [V.shape_errors_of])), R.none())
-    fits = F.col(PAYLOAD).isNotNull() & (F.size(errs) == 0)
-    return df.select(
-        "dlq_id", "target_table", F.coalesce(fits, F.lit(False)).alias("fits"),
+    errs = R.per_target(reg, lambda t: V.per_key(t, [V.type_errors_of, V.shape_errors_of]), R.none())
+    fits = F.coalesce(F.col(PAYLOAD).isNotNull() & (F.size(errs) == 0), F.lit(False))
+    kept = ("dlq_id", "target_table", "table_name", "failed_timestamp", "retry_count", "original_message", "error_type", "error_message", PAYLOAD)
+    return materialize(df.select(*kept, fits.alias("fits"))), reg
+
+
+def direct_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Outage rows that can be written again as they are."""
+    fits = F.col("fits")
+    return _outage_rows(spark, root)[0].select(
+        "dlq_id", "target_table", "fits",
         F.when(fits, F.lit("REPLAY")).alias("decision"),
         F.when(fits, F.lit("operational_error_direct_merge_attempt")).alias("fix_applied"),
     )
 
 
+def replay_operational_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Write every outage row that fits to its destination, and settle each by the answer in ``write_failures``."""
+    rows, reg = _outage_rows(spark, root)
+    store, reports = _store(spark, "outage"), read_table(spark, root, "write_failures")
+    rows = rows.withColumn("fits", F.col("fits") & U.has_key(reg))  # without a key nothing can be merged
+    outcomes = outage.replay_outage(store, rows, reports, _contents(spark, root), reg, DEPLOYMENT)
+    return outcomes.select("dlq_id", "target_table", "kind", "decision", "reason", "retry_count_after", "finished")
+
+
 # ---- parked change events ------------------------------------------------------------------
 
 def _parked(spark: SparkSession, root: str) -> DataFrame:
@@ -635,6 +660,20 @@ def cdc_pending_upsert(spark: SparkSession, root: str) -> DataFrame:
     return cdc.cdc_pending_upsert(read_table(spark, root, "cdc_pending"), incoming, DEPLOYMENT)
 
 
+def apply_pending_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The events table after all parked change events for it, in the order of their versions."""
+    store, run, t = _store(spark, "changes"), DEPLOYMENT.as_of_utc.isoformat(), _registry(spark, root)[EVENTS_TABLE]
+    if not store.has(run, "cdc_pending"):
+        pending = materialize(cdc_pending_upsert(spark, root))
+        table, _ = targets.qualify(F.col("target_table"), DEPLOYMENT)
+        fit = (F.col("merge_key_value") != "") & F.col("operation").isin("INSERT", "UPDATE", "DELETE") & F.col("event_version").isNotNull() & (F.col("status") == "PENDING")
+        content = read_table(spark, root, "target_events")
+        effects = materialize(changes.effective(changes.parked_changes(pending.where(fit & (table == EVENTS_TABLE)), t), content, t.merge_key))
+        store.replace(run, "events", changes.apply_changes(content, effects, t.merge_key))
+        store.replace(run, "cdc_pending", changes.resolve(pending, effects, ts_lit(DEPLOYMENT.as_of_utc)))
+    return store.read("events")
+
+
 # ---- whole recovery runs ---------------------------------------------------------------------
 
 
@@ -696,6 +735,15 @@ def isolate_failed_writes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rerun_after_redelivery(spark: SparkSession, root: str) -> DataFrame:
+    """Two nights of triage; before the second, dead letters arrive anew, some of them for the second time."""
+    store, first = _store(spark, "nights"), _dlq(spark, root)
+    nightly.triage_night(store, first, DEPLOYMENT)
+    rows = nightly.first_deliveries(first, scan_envelope(read_table(spark, root, "redeliveries")))
+    nightly.triage_night(store, rows, replace(DEPLOYMENT, as_of=DEPLOYMENT.as_of + timedelta(days=1)))
+    return nightly.after_nights(store, rows)
+
+
 def finish_run(spark: SparkSession, root: str, written: str) -> DataFrame:
     """Mark the dead letters of a run that wrote its results to the folder ``written`` and stopped there."""
     use_utc(spark)
@@ -710,7 +758,17 @@ def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_target_content(spark: SparkSession, root: str) -> DataFrame:
     """Every destination's rows after a whole run, as JSON text beside the destination's name."""
-    tables = plan_run(spark, root)[0].targets
+    return _as_json(plan_run(spark, root)[0].targets)
+
+
+def drain_target_content(spark: SparkSession, root: str) -> DataFrame:
+    """Every destination's rows after the backlog is drained in bounded runs, as JSON text beside the destination's name."""
+    run, dlq = plan_run(spark, root)
+    numbers = DR.run_numbers(triage.eligible_rows(dlq, DEPLOYMENT), DEPLOYMENT.batch_size)
+    return _as_json(DR.drained_content(run.accepted, numbers, _contents(spark, root), _registry(spark, root)))
+
+
+def _as_json(tables: dict[str, DataFrame]) -> DataFrame:
     rows = [t.select(F.lit(name).alias("target"), F.to_json(F.struct("*")).alias("row")) for name, t in sorted(tables.items())]
     content = rows[0]
     for more in rows[1:]:

@@ -7,6 +7,8 @@ updated in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,46 +30,56 @@ def classify_write_errors(failures: DataFrame) -> DataFrame:
     return failures.withColumn("kind", kind)
 
 
-def latest_failure(failures: DataFrame) -> DataFrame:
-    """Per row id the failure that counts: latest attempt, ties to the largest error text.
+def latest_failure(failures: DataFrame, by: Sequence[str] = ("dlq_id",)) -> DataFrame:
+    """Per row id (or other key) the failure that counts: latest attempt, ties to the largest error text.
 
     A map-side partial aggregate collapses repeated reports before the shuffle.
     """
     best = F.max(F.struct(F.col("attempted_at"), F.coalesce(F.col("error"), F.lit("")).alias("e"), F.col("error"), F.col("target_table")))
-    return failures.groupBy("dlq_id").agg(best.alias("_b")).select(
-        "dlq_id", F.col("_b.attempted_at").alias("attempted_at"), F.col("_b.error").alias("error"), F.col("_b.target_table").alias("target_table")
+    rest = [c for c in ("attempted_at", "error", "target_table") if c not in by]
+    return failures.groupBy(*by).agg(best.alias("_b")).select(*by, *(F.col("_b")[c].alias(c) for c in rest))
+
+
+def after_failure(kind: Column, retry_count: Column, error: Column, policy: Policy, unknown: str) -> tuple[Column, Column, Column]:
+    """Decision, reason and new retry count after a write failed; a payload to be repaired has no decision.
+
+    ``unknown`` names the reason for errors of unknown kind.
+    """
+    n = F.coalesce(retry_count, F.lit(0).cast("bigint"))
+    operational, requeue = kind == "operational", bool(policy.retry_topic)
+    at_limit = operational & (n + 1 >= policy.max_retry_count)
+    decision = (
+        F.when(at_limit, F.lit("DISCARD"))
+        .when(operational, F.lit("REQUEUED_TO_INPUT_TOPIC" if requeue else "RETRY_PENDING"))
+        .when(kind == "unknown", F.lit("RETRY_PENDING"))
+    )
+    reason = (
+        F.when(at_limit, F.concat(F.lit("manual_intervention_poison_pill_dlq_requeue_limit_hit:"), (n + 1).cast("string")))
+        .when(operational, F.lit("requeued_after_operational_merge_error" if requeue else "retry_pending_operational_merge_error"))
+        .when(kind == "unknown", F.concat(F.lit(f"{unknown}:"), F.substring(F.coalesce(error, F.lit("")), 1, 200)))
     )
+    counted = decision.isin("REQUEUED_TO_INPUT_TOPIC", "RETRY_PENDING")
+    return decision, reason, F.when(counted, n + 1).otherwise(n)
 
 
 def retry_policy(failures: DataFrame, dlq: DataFrame, policy: Policy) -> DataFrame:
     """Next step for rows whose replay write failed: manual at the limit, requeue, repair again or retry later."""
     latest = classify_write_errors(latest_failure(failures))
     rows = latest.join(dlq.select("dlq_id", "retry_count"), "dlq_id")
-    n = F.coalesce(F.col("retry_count"), F.lit(0).cast("bigint"))
-    k = F.col("kind")
-    at_limit = n + 1 >= policy.max_retry_count
-    requeue = F.lit(bool(policy.retry_topic))
-    decision = (
-        F.when((k == "operational") & at_limit, F.lit("DISCARD"))
-        .when((k == "operational") & requeue, F.lit("REQUEUED_TO_INPUT_TOPIC"))
-        .when(k == "operational", F.lit("RETRY_PENDING"))
-        .when(k == "payload", F.lit(None).cast("string"))
-        .otherwise(F.lit("RETRY_PENDING"))
-    )
-    reason = (
-        F.when((k == "operational") & at_limit, F.concat(F.lit("manual_intervention_poison_pill_dlq_requeue_limit_hit:"), (n + 1).cast("string")))
-        .when((k == "operational") & requeue, F.lit("requeued_after_operational_merge_error"))
-        .when(k == "operational", F.lit("retry_pending_operational_merge_error"))
-        .when(k == "payload", F.lit(None).cast("string"))
-        .otherwise(F.concat(F.lit("retry_pending_operational_merge_error:"), F.substring(F.coalesce(F.col("error"), F.lit("")), 1, 200)))
-    )
-    after = F.when((k == "operational") & at_limit, n).when(k == "payload", n).otherwise(n + 1)
+    decision, reason, after = after_failure(F.col("kind"), F.col("retry_count"), F.col("error"), policy, "retry_pending_operational_merge_error")
     return rows.select(
         "dlq_id", "kind", decision.alias("decision"), reason.alias("reason"), after.alias("retry_count_after"),
-        (k == "unknown").alias("failed"), "error", "target_table", "attempted_at",
+        (F.col("kind") == "unknown").alias("failed"), "error", "target_table", "attempted_at",
     )
 
 
+def stored_marks(rows: DataFrame, decision: Column, reason: Column, retries: Column, finished: Column, policy: Policy) -> DataFrame:
+    """Marks as runs keep them beside the dead letters: one row for each time a dead letter was handled."""
+    return rows.select(
+        "dlq_id", ts_lit(policy.as_of_utc).alias("marked_at"), decision.alias("mark"), reason.alias("mark_reason"),
+        retries.cast("bigint").alias("retries"), finished.alias("finished"))
+
+
 def apply_marks(dlq: DataFrame, outcomes: DataFrame, policy: Policy) -> DataFrame:
     """The mark columns of every dead-letter row after a run.
 

@@ -8,7 +8,7 @@ The result is a new snapshot of the table, written beside the old one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salvage.functions import numbers as N
@@ -34,8 +34,18 @@ def spark_type(f: Field) -> str:
     return f"array<{base}>" if f.repeated else base
 
 
-def latest_per_key(df: DataFrame, targets: dict[str, Target]) -> DataFrame:
-    """Keep the latest failure per target and merge-key text (ties to the largest row id).
+def empty_content(spark: SparkSession, t: Target) -> DataFrame:
+    """An empty destination table with the declared column types."""
+    return spark.range(0).select(*[F.lit(None).cast(spark_type(f)).alias(f.name) for f in t.fields])
+
+
+def has_key(targets: dict[str, Target]) -> Column:
+    """Whether the payload names the row that it belongs to."""
+    return F.coalesce(per_target(targets, lambda t: ~blank(get(t.merge_key))), F.lit(False))
+
+
+def latest_per_key(df: DataFrame, targets: dict[str, Target], within: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the latest failure per target and merge-key text (ties to the largest row id), and per value of ``within``.
 
     ``row_number() = 1`` is planned as a window group limit, so each map
     task keeps one row per key before the shuffle, even for hot keys.
@@ -43,7 +53,7 @@ def latest_per_key(df: DataFrame, targets: dict[str, Target]) -> DataFrame:
     key = per_target(targets, lambda t: get(t.merge_key))
     df = df.withColumn("_k", key).filter(F.col("_k").isNotNull() & ~blank(F.col("_k")))
     df = df.withColumn("merge_key_value", variant_text(F.col("_k"))).drop("_k")
-    w = Window.partitionBy("target_table", "merge_key_value").orderBy(F.col("failed_timestamp").desc(), F.col("dlq_id").desc())
+    w = Window.partitionBy("target_table", "merge_key_value", *within).orderBy(F.col("failed_timestamp").desc(), F.col("dlq_id").desc())
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 

@@ -26,7 +26,6 @@ from salvage.operators import marks, metrics, recover, sinks, targets, triage
 from salvage.operators import repair as R
 from salvage.operators import upsert as U
 from salvage.operators import validate as V
-from salvage.functions import json as J
 from salvage.operators import cdc
 from salvage.policy import CDC_TYPES, Policy
 from salvage.session import materialize
@@ -46,6 +45,7 @@ class Run:
 
     outcomes: DataFrame
     audit: DataFrame
+    accepted: DataFrame
     merge: Callable[[], dict[str, DataFrame]]
     pending: DataFrame | None = None
 
@@ -79,29 +79,13 @@ def _outcome(df: DataFrame, decision, fix, reason, target, manual, retry_after=N
     )
 
 
-def empty_content(spark: SparkSession, t: targets.Target) -> DataFrame:
-    """An empty destination table with the declared column types."""
-    return spark.range(0).select(*[F.lit(None).cast(U.spark_type(f)).alias(f.name) for f in t.fields])
-
-
-def parked_payloads(rows: DataFrame) -> DataFrame:
-    """Add ``payload_text`` and ``payload`` to rows parked as change events.
-
-    The payload is the recovered object, or the raw message under
-    ``_raw_original_message`` when nothing could be recovered.
-    """
-    fallback = F.to_json(F.struct(F.col("original_message").alias("_raw_original_message")), {"ignoreNullFields": "false"})
-    text = F.coalesce(F.when(F.col("recovered.text").isNotNull(), F.to_json(J.object_map(F.col("recovered.text")))), fallback)
-    return rows.withColumn("payload_text", text).withColumn("payload", J.object_map(F.col("payload_text")))
-
-
 def split_direct(rows: DataFrame, reg: dict[str, targets.Target]) -> tuple[DataFrame, DataFrame]:
-    """Rows that only met an outage and fit their destination as they are, and the rest, which need repair."""
+    """Rows that only met an outage, fit their destination as they are and have a key, and the rest, which need repair."""
     shaped = R.project_to_schema(rows.withColumn("whole_payload", F.col(PAYLOAD)), reg)
     errors = R.per_target(reg, lambda t: V.per_key(t, [V.type_errors_of, V.shape_errors_of]), R.none())
     outage = triage.is_operational_insert_error(F.col("error_type"), F.col("error_message"))
     as_sent = F.size("recovered.notes") == 0
-    checked = materialize(shaped.withColumn("fits", F.coalesce(outage & as_sent & (F.size(errors) == 0), F.lit(False))))
+    checked = materialize(shaped.withColumn("fits", F.coalesce(outage & as_sent & (F.size(errors) == 0) & U.has_key(reg), F.lit(False))))
     rest = checked.where(~F.col("fits")).withColumn(PAYLOAD, F.col("whole_payload"))
     return checked.where("fits").drop("fits", "whole_payload"), rest.drop("fits", "whole_payload")
 
@@ -192,15 +176,16 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
         outcomes = outcomes.unionByName(part)
     outcomes = materialize(outcomes)
 
+    columns = ["dlq_id", "target_table", "failed_timestamp", PAYLOAD]
+    accepted = kids.select(columns).unionByName(direct.select(columns)).join(
+        outcomes.where(F.col("decision").isin("REPLAY", "FIX_AND_REPLAY")).select("dlq_id"), "dlq_id", "left_semi")
+
     def merge() -> dict[str, DataFrame]:
-        columns = ["dlq_id", "target_table", "failed_timestamp", PAYLOAD]
-        accepted = kids.select(columns).unionByName(direct.select(columns)).join(
-            outcomes.where(F.col("decision").isin("REPLAY", "FIX_AND_REPLAY")).select("dlq_id"), "dlq_id", "left_semi")
         latest = materialize(U.latest_per_key(accepted, reg))
         found = {}
         for name, target in reg.items():
             short = name.rsplit(".", 1)[-1]
-            current = contents[short] if short in contents else empty_content(spark, target)
+            current = contents[short] if short in contents else U.empty_content(spark, target)
             found[short] = U.upsert_patch(current, latest.filter(F.col("target_table") == name), target)
         return found
 
@@ -215,10 +200,10 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
     )
     pending = None
     if pending_store is not None:
-        parked = parked_payloads(t.filter(F.col("route") == "cdc"))
+        parked = cdc.parked_payloads(t.filter(F.col("route") == "cdc"))
         incoming = cdc.incoming_rows(cdc.cdc_extract(parked, policy), policy)
         pending = cdc.cdc_pending_upsert(pending_store, incoming, policy)
-    return Run(outcomes=outcomes, audit=audit, merge=merge, pending=pending)
+    return Run(outcomes=outcomes, audit=audit, accepted=accepted, merge=merge, pending=pending)
 
 
 def mark(dlq: DataFrame, run: Run, policy: Policy) -> DataFrame:
@@ -228,9 +213,8 @@ def mark(dlq: DataFrame, run: Run, policy: Policy) -> DataFrame:
 
 def quarantine(run: Run, dlq: DataFrame, policy: Policy) -> DataFrame:
     """Quarantine rows of the run's discards that need a person."""
-    manual = run.outcomes.filter(F.col("manual")).select("dlq_id", "discard_reason", F.col("target_table").alias("_t"))
-    rows = dlq.join(manual, "dlq_id")
-    return sinks.quarantine_rows(rows, F.col("discard_reason"), policy, target=F.col("_t"))
+    manual = run.outcomes.filter(F.col("manual")).select("dlq_id", F.col("discard_reason").alias("why"), F.col("target_table").alias("destination"))
+    return sinks.quarantine_rows(dlq.join(manual, "dlq_id"), F.col("why"), policy, target=F.col("destination"))
 
 
 def write_results(run: Run, out: str) -> None:

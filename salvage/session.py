@@ -58,3 +58,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return f"{root}/salvage-{name}-{uuid.uuid4().hex}"
+
+
+def store_path(spark: SparkSession, name: str) -> str:
+    """Where a job keeps its tables: below ``spark.salvage.store`` from run to run, or in a fresh folder if that is unset."""
+    kept = spark.conf.get("spark.salvage.store", None)
+    if kept:
+        return f"{kept.rstrip('/')}/{name}"
+    ensure_checkpoint_dir(spark)
+    return scratch_path(spark, name)

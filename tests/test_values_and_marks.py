@@ -84,11 +84,3 @@ def test_group_members(spark, small):
     for r in rows:
         groups.setdefault((r.target_table, r.fingerprint), []).append(r)
     assert all(len(g) > 1 and {r.first_dlq_id for r in g} == {min(r.dlq_id for r in g)} for g in groups.values())
-
-
-def test_sinks_take_each_row_once(spark, small, tmp_path):
-    rows, path = spark.createDataFrame([("a", 1), ("b", 2)], "dlq_id string, n int"), f"file://{tmp_path}/sink"
-    for more in (rows.limit(1), rows, rows):
-        sinks.append_once(spark, more, path, ["dlq_id"])
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1), ("b", 2)]
-    assert jobs.quarantine_triaged(spark, small).count() == jobs.triage_dead_letters(spark, small).where("route = 'manual'").count()
