@@ -19,7 +19,7 @@ from salvage.functions import numbers as N
 from salvage.functions import temporal as TM
 from salvage.functions.payload import PAYLOAD
 from salvage.functions.text import norm_type, ts_lit
-from salvage.operators import cdc, changes, marks, metrics, recover, sinks, targets, triage
+from salvage.operators import cdc, changes, marks, metrics, recover, sinks, targets, triage, verify
 from salvage.operators import repair as R
 from salvage.operators import upsert as U
 from salvage.operators import validate as V
@@ -735,6 +735,23 @@ def isolate_failed_writes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def verify_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each dead letter that is marked as replayed can be found in its destination."""
+    replayed = _dlq(spark, root).where(F.col("reprocessed") & F.col("decision").isin("REPLAY", "FIX_AND_REPLAY"))
+    reg = targets.load_registry(read_table(spark, root, "target_fields"), None, DEPLOYMENT)
+    rows = targets.route_to_targets(recover.with_hints(replayed), reg, DEPLOYMENT, F.col("attempted_table"))
+    stored = _contents(spark, root)
+    keys = {t.table: t.merge_key for t in reg.values() if t.table.rsplit(".", 1)[-1] in stored}
+    raw = F.col("original_message")
+    message = F.when(recover.object_ok(raw), J.object_map(raw))
+    key = F.coalesce(*(F.when(F.col("target_table") == table, F.try_element_at(message, F.lit(k))) for table, k in keys.items()))
+    text = F.when(J.kind(key) == "string", key.cast("string"))
+    is_id = F.col("target_table").isin(*(table for table, k in keys.items() if k == DEPLOYMENT.id_field))
+    text = F.when(is_id & (F.col("decision") == "FIX_AND_REPLAY"), R.allowed_id(text)).otherwise(text)
+    rows = rows.select("dlq_id", "decision", "target_table", F.when(text != "", text).alias("merge_key_value"))
+    return verify.verify_replayed(rows, {table: stored[table.rsplit(".", 1)[-1]].select(k) for table, k in keys.items()})
+
+
 def rerun_after_redelivery(spark: SparkSession, root: str) -> DataFrame:
     """Two nights of triage; before the second, dead letters arrive anew, some of them for the second time."""
     store, first = _store(spark, "nights"), _dlq(spark, root)
