@@ -82,15 +82,35 @@ def vnull() -> Column:
 SPELLED_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
+#: Digits of the largest integers that are written without an exponent.
+PLAIN_DIGITS = 60
+#: Digits that every parsed number keeps, on either side of the point; others may be rounded.
+SAFE_DIGITS = 15
+
+
+def keep_long_numbers(text: Column) -> Column:
+    """JSON text whose long numbers are strings with a mark, so that parsing cannot round them; equal values stay equal."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'{STRING_LITERAL}|{SPELLED_NUMBER}|[^"0-9-]+|-'), F.lit(0))
+
+    def kept(token: Column) -> Column:
+        number = canonical_number(token)
+        far = F.abs(F.regexp_extract(number, "e(.*)", 1).try_cast("bigint")) > SAFE_DIGITS
+        return F.when(token.rlike(rf"^{SPELLED_NUMBER}$") & ((F.length(number) > SAFE_DIGITS) | F.coalesce(far, F.lit(False))), F.concat(F.lit('"\\u0000number '), number, F.lit('"'))).otherwise(token)
+
+    long = F.regexp_replace(text, STRING_LITERAL, "").rlike(rf"[0-9.]{{{SAFE_DIGITS + 1}}}|[0-9][eE]")
+    return F.when(long, F.array_join(F.transform(tokens, kept), "")).otherwise(text)
+
+
 def canonical_number(token: Column) -> Column:
     """One text for each value: plain digits for an integer, else digits without outer zeros and an exponent."""
     part = lambda i: F.regexp_extract(token, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$", i)
     every = F.concat(part(2), part(3))
     digits = F.regexp_replace(every, "^0+|0+$", "")
     zeros = F.length(every) - F.length(F.regexp_replace(every, "0+$", ""))
-    power = F.coalesce(part(4).try_cast("int"), F.lit(0)) - F.length(part(3)) + zeros
-    plain = F.concat(part(1), digits, F.repeat(F.lit("0"), power))
-    return F.when(digits == "", F.lit("0")).when(power >= 0, plain).otherwise(F.concat(part(1), digits, F.lit("e"), power.cast("string")))
+    power = F.coalesce(part(4).try_cast("bigint"), F.lit(0)) - F.length(part(3)) + zeros
+    short = (power >= 0) & (F.length(digits) + power <= PLAIN_DIGITS)
+    plain = F.concat(part(1), digits, F.repeat(F.lit("0"), F.when(short, power).otherwise(0).cast("int")))
+    return F.when(digits == "", F.lit("0")).when(short, plain).otherwise(F.concat(part(1), digits, F.lit("e"), power.cast("string")))
 
 
 def canonical_json(v: Column) -> Column:
@@ -105,9 +125,23 @@ def canonical_json(v: Column) -> Column:
     return F.when(spelled, F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(rf"^{SPELLED_NUMBER}$"), canonical_number(t)).otherwise(t)), "")).otherwise(text)
 
 
-def fingerprint(v: Column) -> Column:
-    """40-hex SHA-1 of the canonical JSON text."""
-    return F.sha1(F.encode(canonical_json(v), "UTF-8"))
+def fingerprint(text: Column) -> Column:
+    """40-hex SHA-1 of the canonical form of a JSON text, equal exactly for equal values."""
+    return F.sha1(F.encode(canonical_json(strict_json(keep_long_numbers(text))), "UTF-8"))
+
+
+# The escape of half a surrogate pair without its other half; what comes before keeps backslashes in pairs.
+_HIGH, _LOW = r"\\u[dD][89abAB][0-9a-fA-F]{2}", r"\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_PAIRS = rf"((?:[^\\]|\\[^u]|{_HIGH}{_LOW}|\\u(?![dD][89a-fA-F])[0-9a-fA-F]{{4}})*+)"
+
+
+def has_surrogates(text: Column) -> Column:
+    return text.rlike(r"\\u[dD][89a-fA-F]")
+
+
+def drop_lone_surrogates(text: Column) -> Column:
+    """JSON text without escapes that stand for half a character; they would be read as question marks."""
+    return F.regexp_replace(text, rf"\G{_PAIRS}(?:{_HIGH}|{_LOW})", "$1")
 
 
 def nesting_depth_of_text(json_text: Column) -> Column:

@@ -186,7 +186,7 @@ def profile_nesting_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def fingerprint_payloads(spark: SparkSession, root: str) -> DataFrame:
     raw = F.col("original_message")
-    return _dlq(spark, root).filter(recover.object_ok(raw)).select("dlq_id", J.fingerprint(J.strict_json(raw)).alias("fingerprint"))
+    return _dlq(spark, root).filter(recover.object_ok(raw)).select("dlq_id", J.fingerprint(raw).alias("fingerprint"))
 
 
 def recover_control_chars(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +427,7 @@ def duplicate_payload_members(spark: SparkSession, root: str) -> DataFrame:
     """
     q, _ = targets.qualify(F.col("table_name"), DEPLOYMENT)
     raw = F.col("original_message")
-    members = _eligible(spark, root).filter(recover.object_ok(raw)).select("dlq_id", q.alias("target_table"), J.fingerprint(J.strict_json(raw)).alias("fingerprint"))
+    members = _eligible(spark, root).filter(recover.object_ok(raw)).select("dlq_id", q.alias("target_table"), J.fingerprint(raw).alias("fingerprint"))
     groups = members.groupBy("target_table", "fingerprint").agg(F.min("dlq_id").alias("first_dlq_id"), F.max("dlq_id").alias("last")).where("first_dlq_id <> last")
     same = (F.col("m.fingerprint") == F.col("g.fingerprint")) & F.col("m.target_table").eqNullSafe(F.col("g.target_table"))
     return members.alias("m").join(groups.alias("g"), same).select("m.target_table", "m.fingerprint", "m.dlq_id", "g.first_dlq_id")
@@ -437,7 +437,7 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     q, _ = targets.qualify(F.col("table_name"), DEPLOYMENT)
     raw = F.col("original_message")
     df = _eligible(spark, root).filter(recover.object_ok(raw)).select(
-        "dlq_id", "failed_timestamp", "pipeline_job_id", q.alias("target_table"), J.fingerprint(J.strict_json(raw)).alias("fp")
+        "dlq_id", "failed_timestamp", "pipeline_job_id", q.alias("target_table"), J.fingerprint(raw).alias("fp")
     )
     g = df.groupBy("target_table", "fp").agg(
         F.min("dlq_id").alias("first_dlq_id"),

@@ -54,7 +54,7 @@ def test_fingerprint_ignores_key_order_and_spacing(spark):
         [(1, '{"a": 1, "b": [1, {"c": 2}]}'), (2, '{"b":[1,{"c":2}],"a":1}'), (3, '{"a": 2, "b": [1, {"c": 2}]}')],
         "i int, raw string",
     )
-    fp = {r["i"]: r["fp"] for r in df.select("i", J.fingerprint(J.strict_json(F.col("raw"))).alias("fp")).collect()}
+    fp = {r["i"]: r["fp"] for r in df.select("i", J.fingerprint(F.col("raw")).alias("fp")).collect()}
     assert fp[1] == fp[2] and fp[1] != fp[3]
 
 

@@ -36,7 +36,7 @@ def test_mended_objects(spark, text, value):
 
 def test_equal_numbers_have_equal_fingerprints(spark):
     same = [['{"a":1e7}', '{"a":10000000}', '{"a":1.0E+7}'], ['{"a":1e-4}', '{"a":0.0001}', '{"a":0.00010}'], ['{"a":0}', '{"a":0.0}'], ['{"a":"1.0"}'], ['{"a":"1"}'], ['{"a":1.5}']]
-    prints = [column(spark, group, lambda s: J.fingerprint(J.strict_json(s))) for group in same]
+    prints = [column(spark, group, J.fingerprint) for group in same]
     assert all(len(set(p)) == 1 for p in prints) and len({p[0] for p in prints}) == len(same)
 
 
