@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salvage.functions.text import norm_type
 from salvage.operators import cdc, marks, recover, sinks, triage
 from salvage.policy import CDC_TYPES, Policy
+from salvage.session import materialize
 from salvage.sources.store import RunStore
 
 #: What a night fills, by the route whose dead letters go there.
@@ -39,7 +40,8 @@ def triage_night(store: RunStore, dead_letters: DataFrame, policy: Policy) -> No
         # Only parked rows note why their message could not be read.
         text = recover.recover_text(F.col("original_message"), policy)
         parked = norm_type(F.col("error_type")).isin(*CDC_TYPES)
-        found = triage.triage(still_open.withColumn("unread", F.when(parked, text["parse_error"])), policy, parse_error=F.col("unread"))
+        read = materialize(still_open.withColumn("unread", F.when(parked, text["parse_error"])))
+        found = triage.triage(read, policy, parse_error=F.col("unread"))
         routed = found.where(F.col("route").isin(*SINKS))
         store.append(run, "decisions", routed.select("dlq_id", "route", "decision", "reason", "rule", "retry_count_after"), ["dlq_id"])
 
@@ -47,9 +49,10 @@ def triage_night(store: RunStore, dead_letters: DataFrame, policy: Policy) -> No
     rows = dead_letters.drop("decision", "reason").join(decided.drop("run"), "dlq_id")
     route = lambda name: rows.where(F.col("route") == name)
     store.append(run, "quarantine", sinks.quarantine_rows(route("manual"), F.col("reason"), policy), ["dlq_id"])
-    read = route("cdc").withColumn("recovered", recover.recover_text(F.col("original_message"), policy))
-    waiting = cdc.incoming_rows(cdc.cdc_extract(cdc.parked_payloads(read), policy), policy)
-    store.append(run, "pending", waiting.withColumn("dlq_id", F.col("source_dlq_row_id")), ["pending_key"])
+    if not store.has(run, "pending"):
+        read = materialize(route("cdc").withColumn("recovered", recover.recover_text(F.col("original_message"), policy)))
+        waiting = cdc.incoming_rows(cdc.cdc_extract(materialize(cdc.parked_payloads(read)), policy), policy)
+        store.append(run, "pending", waiting.withColumn("dlq_id", F.col("source_dlq_row_id")), ["pending_key"])
     # A message may be sent again after another failure, which its retry count tells.
     store.append(run, "outbox", sinks.requeue_outbox(route("requeue"), policy), ["dlq_id", "retry_count"])
     retries = F.when(F.col("route") == "requeue", F.col("retry_count_after")).otherwise(F.col("retry_count"))
