@@ -4,8 +4,10 @@ Clustering a sample gives centroids of about equally many vectors. Each vector
 is stored in the lists of all centroids that are nearly as close as its
 closest one, so vectors near a boundary are found from both sides. A graph
 that links each centroid to its nearest ones leads to the lists worth reading:
-those not much farther from the query than the closest, by a ratio that is
-tried out on the sample. Queries that find too few vectors there read more lists.
+those not much farther from the query than the closest, by a ratio and a
+number that are tried out on the sample. Queries that find too few vectors
+there read more lists. Lists of neighbouring centroids lie in one cell, which a
+query visits once, however many of its lists it reads.
 """
 
 from __future__ import annotations
@@ -27,13 +29,13 @@ SMALLEST = 4
 #: Queries with too few neighbours look at so many times more lists.
 WIDER = 4
 #: A vector is stored with all centroids at most this much farther than its closest one, up to a number.
-STORE_RATIO, STORE_VIEW = 1.03, 8
-#: Links of each centroid.
-LINKS = 24
+STORE_RATIO, STORE_VIEW = 1.15, 4
+#: Links of each centroid, and centroids that a walk keeps in view at least: fewer would end it too early.
+LINKS, LEAST_VIEW = 24, 16
 #: Share of the sample's own neighbours that the search must be wide enough to find, and vectors to try it with.
-AIM, TRIALS = 0.98, 400
-#: Longer lists are dealt out over several tasks.
-SHARD = 4096
+AIM, TRIALS = 0.97, 400
+#: Vectors that a cell holds about at most, and cells at least. Lists longer than a cell are dealt out over several.
+CELL_SIZE, FEWEST_CELLS = 40_000, 16
 FOUND = "query_group long, vec_group long, score double"
 
 
@@ -50,7 +52,8 @@ class Centroids:
         All vectors walk at once: each follows the links of the closest
         centroid it has not left yet, until none of those in view is new.
         """
-        view, rows = min(view, len(self.points)), np.arange(len(vectors))
+        wanted, view = min(view, len(self.points)), min(max(view, LEAST_VIEW), len(self.points))
+        rows = np.arange(len(vectors))
         entry = np.arange(0, len(self.points), max(1, len(self.points) // view))[:view]
         at = np.repeat(entry[None], len(vectors), 0)
         near = vectors @ self.points[entry].T
@@ -72,7 +75,7 @@ class Centroids:
             both_at, both = np.concatenate([at[active], links], 1), np.concatenate([near[active], new], 1)
             kept = np.argpartition(-both, view - 1, 1)[:, :view]
             at[active], near[active] = np.take_along_axis(both_at, kept, 1), np.take_along_axis(both, kept, 1)
-        order = np.argsort(-near, 1, kind="stable")
+        order = np.argsort(-near, 1, kind="stable")[:, :wanted]
         near = np.take_along_axis(near, order, 1)
         return np.take_along_axis(at, order, 1), np.sqrt(np.maximum(0, 2 - 2 * near))
 
@@ -120,13 +123,51 @@ def search_width(centroids: Centroids, sample: np.ndarray, k: int) -> tuple[int,
     scores = sample[tried] @ sample.T
     scores[np.arange(len(tried)), tried] = -np.inf
     near = np.argsort(-scores, 1)[:, :min(k, len(sample) - 1)]
+    if not near.size:
+        return STORE_VIEW, 1.0
     at, distance = centroids.nearest(sample[near.ravel()], STORE_VIEW)
     stored = distance <= np.maximum(distance[:, :1] * STORE_RATIO, 1e-9)
     every = np.sqrt(np.maximum(0, 2 - 2 * sample[tried] @ centroids.points.T))
     ratios = every / np.maximum(every.min(1, keepdims=True), 1e-9)
-    needed = np.where(stored, np.take_along_axis(np.repeat(ratios, near.shape[1], 0), at, 1), np.inf).min(1, initial=np.inf)
-    ratio = float(np.quantile(needed, AIM)) if len(needed) else 1.0
-    return min(len(centroids.points), int((ratios <= ratio).sum(1).max()) + STORE_VIEW), ratio
+    places = every.argsort(1, kind="stable").argsort(1)
+
+    def needed(measure: np.ndarray) -> float:
+        """The least value up to which lists must be read to meet the aimed share of neighbours."""
+        of_lists = np.take_along_axis(np.repeat(measure, near.shape[1], 0), at, 1)
+        return float(np.quantile(np.where(stored, of_lists, np.inf).min(1), AIM, method="higher"))
+
+    return min(len(centroids.points), max(STORE_VIEW, int(needed(places)) + 1)), needed(ratios)
+
+
+def by_list(lists: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """The rows that name each list."""
+    lists = lists.combine_chunks()
+    rows, named = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    order = np.argsort(named, kind="stable")
+    found, begins = np.unique(named[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(rows[order], begins[1:])))
+
+
+def best_in_cell(queries: np.ndarray, asked: dict[int, np.ndarray], ids: np.ndarray, points: np.ndarray, held: dict[int, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the places of the ``k`` best points in the lists it asks for, and their cosines (-inf: no more).
+
+    ``ids`` ascend; ties go to the smaller. A point in several lists counts once.
+    """
+    best, score = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
+    for name in asked.keys() & held.keys():
+        members = held[name]
+        for rows in (asked[name][i:i + 1000] for i in range(0, len(asked[name]), 1000)):
+            scores = queries[rows] @ points[members].T
+            top = np.argsort(-scores, 1, kind="stable")[:, :k]
+            new, scores = members[top], np.take_along_axis(scores, top, 1)
+            scores[(new[:, :, None] == best[rows][:, None, :]).any(2)] = -np.inf
+            both, both_scores = np.concatenate([best[rows], new], 1), np.concatenate([score[rows], scores], 1)
+            order = np.lexsort((both, -both_scores), axis=-1)[:, :k]
+            best[rows], score[rows] = np.take_along_axis(both, order, 1), np.take_along_axis(both_scores, order, 1)
+    for i in range(0, len(queries), 1000):  # a matrix product's last bits depend on its shape, these do not
+        exact = (queries[i:i + 1000, None] * points[best[i:i + 1000]]).sum(2) if len(points) else score[i:i + 1000]
+        score[i:i + 1000] = np.where(score[i:i + 1000] > -np.inf, exact, -np.inf)
+    return best, score
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -174,41 +215,48 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFra
     view, ratio = search_width(found, points, k)
     centroids = spark.sparkContext.broadcast(found)
 
-    def lists(view: int, ratio: float):
+    # Neighbouring centroids have neighbouring numbers, as clustering splits one part after the other.
+    n_lists, parts = len(found.points), max(FEWEST_CELLS, -(-STORE_VIEW * n // CELL_SIZE))
+    cells = min(n_lists, parts)
+    shards = -(-parts // cells) if parts > FEWEST_CELLS else 1
+
+    def assign(view: int, ratio: float):
+        """Rows of an id and a vector, once for each cell with lists nearly as close as the closest one."""
         def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
                     at, distance = centroids.value.nearest(unit(matrix(part.column("embedding"))), view)
                     near = distance <= np.maximum(distance[:, :1] * ratio, 1e-9) if ratio < np.inf else np.ones(distance.shape, bool)
                     row, column = np.nonzero(near)
-                    taken = part.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(at[row, column].astype("int32")), *taken.columns], ["list", *taken.schema.names])
+                    lists = at[row, column]
+                    order = np.lexsort((lists, row))
+                    row, lists = row[order], lists[order]
+                    cell = lists * cells // n_lists
+                    begins = np.flatnonzero(np.diff(row * cells + cell, prepend=-1))
+                    of_cell = pa.ListArray.from_arrays(pa.array([*begins, len(row)], pa.int32()), pa.array(lists.astype("int32")))
+                    yield pa.RecordBatch.from_arrays([pa.array(cell[begins].astype("int32")), of_cell, *part.take(pa.array(row[begins])).columns], ["cell", "lists", *part.schema.names])
         return assign
 
     query_groups = given.where("is_query").select("vec_id", "embedding").join(groups.select("embedding", "vec_group"), "embedding").select(F.col("vec_id").alias("query_id"), F.col("vec_group").alias("query_group"), "embedding").checkpoint()
-    stored = groups.select("vec_group", "embedding").mapInArrow(lists(STORE_VIEW, STORE_RATIO), "list int, vec_group long, embedding array<float>")
-    # Lists grow with the data once there are as many as allowed; then each is dealt out over several tasks.
-    shards = max(1, -(-2 * n // (min(MOST_LISTS, -(-n // LIST_SIZE)) * SHARD)))
+    stored = groups.select("vec_group", "embedding").mapInArrow(assign(STORE_VIEW, STORE_RATIO), "cell int, lists array<int>, vec_group long, embedding array<float>")
     stored = stored.withColumn("shard", F.pmod(F.xxhash64("vec_group"), F.lit(shards)).cast("int"))
 
     def compare(probes: pa.Table, stored: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
-        if len(probes) and len(stored):
-            ids, points, query_ids = stored["vec_group"].to_numpy(), unit(matrix(stored["embedding"])), probes["query_group"].to_numpy()
-            queries, order = unit(matrix(probes["embedding"])), np.argsort(ids)
-            ids, points = ids[order], points[order]
-            for i in range(0, len(queries), 1000):
-                scores = queries[i:i + 1000] @ points.T
-                best = np.argsort(-scores, 1, kind="stable")[:, :k + 1]  # ids ascend, so ties go to the smaller
-                found.append((np.repeat(query_ids[i:i + 1000], best.shape[1]), ids[best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
-        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found)], ["query_group", "vec_group", "score"])
+        if not len(probes) or not len(stored):
+            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], ["query_group", "vec_group", "score"])
+        stored = stored.sort_by("vec_group")
+        ids = stored["vec_group"].to_numpy()
+        best, score = best_in_cell(unit(matrix(probes["embedding"])), by_list(probes["lists"]), ids, unit(matrix(stored["embedding"])), by_list(stored["lists"]), k + 1)
+        row, column = np.nonzero(score > -np.inf)
+        return pa.table([pa.array(probes["query_group"].to_numpy()[row]), pa.array(ids[best[row, column]]), pa.array(score[row, column])], ["query_group", "vec_group", "score"])
 
     def search(queries: DataFrame, view: int, ratio: float) -> DataFrame:
-        probes = queries.dropDuplicates(["query_group"]).select("query_group", "embedding").mapInArrow(lists(view, ratio), "list int, query_group long, embedding array<float>")
+        # The walk to the lists is long for the few bytes of a query, so Spark would join all queries in one task.
+        spread = queries.repartition(max(spark.sparkContext.defaultParallelism, n // 1_000_000), "query_group").dropDuplicates(["query_group"])
+        probes = spread.select("query_group", "embedding").mapInArrow(assign(view, ratio), "cell int, lists array<int>, query_group long, embedding array<float>")
         probes = probes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        near = probes.groupBy("list", "shard").cogroup(stored.groupBy("list", "shard")).applyInArrow(compare, FOUND)
-        # The same pair can be met in several lists; the matrix product's last bits depend on its shape.
-        near = near.groupBy("query_group", "vec_group").agg(F.max("score").alias("score"))
+        near = probes.groupBy("cell", "shard").cogroup(stored.groupBy("cell", "shard")).applyInArrow(compare, FOUND)
+        near = near.groupBy("query_group", "vec_group").agg(F.max("score").alias("score"))  # a pair can meet in several cells
         ranked = near.withColumn("nth", F.row_number().over(Window.partitionBy("query_group").orderBy(F.desc("score"), "vec_group"))).where(F.col("nth") <= k + 1)
         ids = ranked.join(groups.select("vec_group", "ids"), "vec_group").select("query_group", "score", F.explode("ids").alias("vec_id"))
         pairs = queries.select("query_id", "query_group").join(ids, "query_group").where("query_id <> vec_id")

@@ -149,6 +149,21 @@ def test_short_searches_read_more_lists(spark, monkeypatch):
     assert neighbours.nearest_vectors(table.where("vec_id < 4"), F.lit(True)).count() == 12
 
 
+def test_a_cell_gives_the_best_of_the_lists_asked_for():
+    rng = np.random.default_rng(9)
+    points, queries = neighbours.unit(rng.normal(size=(60, 8))), neighbours.unit(rng.normal(size=(12, 8)))
+    points[41] = points[7]  # a tie: the smaller id is nearer
+    queries[0] = points[7]
+    held = {n: np.flatnonzero(rng.random(60) < 0.3) for n in range(5)} | {5: np.array([7, 41])}
+    asked = {n: np.flatnonzero(rng.random(12) < 0.6) for n in range(4)} | {5: np.array([0]), 9: np.array([1])}
+    best, score = neighbours.best_in_cell(queries, asked, np.arange(60), points, held, 6)
+    assert best[0, :2].tolist() == [7, 41]
+    for q in range(12):
+        members = sorted({m for n in asked.keys() & held.keys() if q in asked[n] for m in held[n].tolist()})
+        expected = sorted(members, key=lambda m: (-(queries[q] * points[m]).sum(), m))[:6]
+        assert best[q][score[q] > -np.inf].tolist() == expected
+
+
 def test_no_list_for_a_handful():
     rng = np.random.default_rng(6)
     crowd = neighbours.unit(rng.normal(size=(20, 16)))[np.arange(1000) % 20 * (np.arange(1000) % 50 > 0)]
