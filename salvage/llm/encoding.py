@@ -17,7 +17,9 @@ from pyspark.sql import SparkSession
 # follows a non-space: no combining marks, no number letters, no white space but blanks and line ends.
 # An underscore is a sign like others: tokenizers keep a row of signs together.
 PLAIN = re.compile(r"[ \n!-~À-įı-ɏ]*")
-WORD = r"(?:[^\W\d_]+|(?:[^ \n\w]|_)+[^\W\d_]*|\d+[^\W\d_]*)"
+# Ranges are matched twice as fast as classes like \w. Some letters lie outside PLAIN once they are lower-cased.
+SIGN, LETTER = r"[!-/:-@\[-`{-~×÷]", r"[^\n -@\[-`{-~×÷]"
+WORD = rf"(?:{LETTER}+|{SIGN}+{LETTER}*|[0-9]+{LETTER}*)"
 PIECE, PIECE_WITH_BLANKS = re.compile(WORD), re.compile(rf"[ \n]*{WORD}|[ \n]+")
 #: Words after which those not used again are forgotten; a running task keeps twice as many at most, at about 150 bytes each.
 KEPT_WORDS = 150_000
@@ -50,6 +52,10 @@ class WordEncoder:
         # Tokenizers that ignore case and blanks have fewer distinct words to look up.
         self.folds_case, self.ignores_blanks = upper == joined, spaced == joined + lower
         self.pieces = PIECE if self.ignores_blanks else PIECE_WITH_BLANKS
+        suffix = (config.get("model") or {}).get("end_of_word_suffix")
+        ending = [i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+        #: True for ids that end a word, if the vocabulary marks them.
+        self.ends_word = np.isin(np.arange(max(ending) + 1), ending) if ending and self.ignores_blanks else None
         self.words: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -74,18 +80,25 @@ class WordEncoder:
         missing = pieces - self.words.keys()
         known = missing & self.earlier.keys()
         self.words.update((p, self.earlier[p]) for p in known)
-        new = list(missing - known)
-        self.words.update(zip(new, self._joined_ids(new) if self.ignores_blanks else self._ids(new)))
-
-    def _joined_ids(self, pieces: list[str]) -> Iterator[bytes]:
-        """The ids of each piece, many encoded as one text with blanks between them: half the work of encoding each."""
-        for at in range(0, len(pieces), JOINED_WORDS):
-            part = pieces[at:at + JOINED_WORDS]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            begins = np.cumsum([0, *(len(p) + 1 for p in part)])
-            ends = 4 * np.searchsorted([begin for begin, _ in found.offsets], begins)
-            ids = array("I", found.ids).tobytes()
-            yield from (ids[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist()))
+        new = missing - known
+        if self.ends_word is not None:
+            letters = [p for p in new if p.isalpha()]
+            self.words.update(zip(letters, self._joined_ids(letters)))
+            new.difference_update(letters)
+        single = list(new)
+        self.words.update(zip(single, self._ids(single)))
+
+    def _joined_ids(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, many encoded as one text with blanks between them: less than half the work of encoding each."""
+        for at in range(0, len(words), JOINED_WORDS):
+            part = words[at:at + JOINED_WORDS]
+            ids = self._ids([" ".join(part)])[0]
+            last = np.frombuffer(ids, "<u4")
+            ends = 4 * np.flatnonzero(self.ends_word[np.minimum(last, len(self.ends_word) - 1)] & (last < len(self.ends_word))) + 4
+            if len(ends) == len(part):
+                yield from (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))
+            else:  # the tokenizer cuts some of these words
+                yield from self._ids(part)
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         collecting = gc.isenabled()
