@@ -704,7 +704,8 @@ def run_counters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def preview_fixes(spark: SparkSession, root: str) -> DataFrame:
-    return plan_run(spark, root)[0].audit
+    """What repair would change, as audit rows that say no payload is waiting to be written."""
+    return plan_run(spark, root)[0].audit.withColumn("decision", F.lit("FIX_ONLY"))
 
 
 def fix_audit_log(spark: SparkSession, root: str) -> DataFrame:

@@ -90,6 +90,14 @@ def split_direct(rows: DataFrame, reg: dict[str, targets.Target]) -> tuple[DataF
     return checked.where("fits").drop("fits", "whole_payload"), rest.drop("fits", "whole_payload")
 
 
+def split_items(repaired: DataFrame, reg: dict[str, targets.Target]) -> DataFrame:
+    """Repaired rows with the payloads they are split into (``children``).
+
+    Notes are in the order of the work on the payload, those on reading the message last.
+    """
+    return R.fan_out(repaired, reg).withColumn("notes", F.concat("notes", "recovered.notes"))
+
+
 def settle_failures(written: DataFrame, failures: DataFrame, dlq: DataFrame, policy: Policy) -> DataFrame:
     """Outcomes of written rows, with those that the destination rejected settled by the retry policy.
 
@@ -147,7 +155,7 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
     direct, broken = split_direct(R.repair_context(routed.filter(F.col("target_table").isNotNull())), reg)
     direct_out = _outcome(direct, "REPLAY", "operational_error_direct_merge_attempt", None, F.col("target_table"), False)
     repaired = materialize(R.repair_chain(broken, reg, policy))
-    repaired = repaired.withColumn("notes", F.concat("notes", "recovered.notes"))
+    repaired = materialize(split_items(repaired, reg))
     notes = F.array_join(F.col("notes"), ";")
     blocking = F.filter(F.col("notes"), lambda n: n.startswith(BLOCKING_NOTE))
     gated = repaired.withColumn("_manual", F.size(blocking) > 0)
@@ -156,7 +164,7 @@ def plan_run(spark: SparkSession, dlq: DataFrame, fields: DataFrame, rules: Data
     )
 
     passing = gated.filter(~F.col("_manual"))
-    kids = R.fan_out(passing, reg).select("*", F.posexplode("children").alias("child", "kid")).drop("children")
+    kids = passing.select("*", F.posexplode("children").alias("child", "kid")).drop("children")
     kids = R.project_to_schema(kids.withColumn(PAYLOAD, F.col("kid")).drop("kid"), reg)
     kids = V.validate(kids, reg, "all")
     gate = V.validation_gate(kids.select("dlq_id", "child", "errors"))

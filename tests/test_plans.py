@@ -1,12 +1,13 @@
 """Run numbering of the backlog drain and the destination merge, against brute-force versions."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from salvage.operators import upsert as U
 from salvage.operators.targets import Field, Target
-from salvage.plans import drain
+from salvage.plans import drain, replay
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -57,3 +58,16 @@ def test_upsert_batch_matches_brute_force(spark):
             want.append((key, p.get("value") if "value" in carried else value, p.get("note") if "note" in carried else note))
     want += [("d", 4.0, "new")]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_split_rows_note_repair_then_splitting_then_reading(spark):
+    target = Target("p.d.events", _target().fields, "event_id", [("note", "fanout", None)])
+    texts = [("two", '{"event_id": "a", "note": ["x", "y"]}'), ("one", '{"event_id": "b", "note": ["x"]}'), ("none", "{}")]
+    rows = spark.createDataFrame(texts, "dlq_id string, text string").select(
+        "dlq_id", F.lit("p.d.events").alias("target_table"), F.from_json("text", "map<string,variant>").alias("payload"),
+        F.array(F.lit("repaired")).alias("notes"), F.struct(F.array(F.lit("read")).alias("notes")).alias("recovered"))
+    got = {r.dlq_id: r for r in replay.split_items(rows, {target.table: target}).select("dlq_id", "notes", F.to_json("children").alias("children")).collect()}
+    assert got["two"].notes == ["repaired", "fanout_note_2", "read"]
+    assert json.loads(got["two"].children) == [{"event_id": "a__fanout_note_0", "note": "x"}, {"event_id": "a__fanout_note_1", "note": "y"}]
+    assert got["one"].notes == got["none"].notes == ["repaired", "read"]
+    assert json.loads(got["one"].children) == [{"event_id": "b", "note": ["x"]}] and json.loads(got["none"].children) == [{}]
