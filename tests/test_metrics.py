@@ -1,8 +1,12 @@
 """Counter timeline and alerts against a brute-force computation over built samples."""
 
 import datetime as dt
+import shutil
 from collections import defaultdict
 
+import pytest
+
+from salvage import jobs
 from salvage.operators import metrics
 
 T0 = dt.datetime(2024, 3, 1, 0, 0, 0)
@@ -54,3 +58,17 @@ def test_run_failure_breach(spark):
     _, df = samples(spark)
     got = metrics.run_failure_breaches(df, 300).collect()
     assert [r["bucket_start"] for r in got] == [T0 + dt.timedelta(seconds=300)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streamed_timeline_reads_a_file_or_a_folder_of_files(spark, tmp_path, files):
+    _, df = samples(spark)
+    table, written = tmp_path / "run_metrics.parquet", tmp_path / "written"
+    df.repartition(files).write.parquet(str(written))
+    if files == 1:
+        shutil.copy(next(written.glob("part-*.parquet")), table)
+    else:
+        shutil.copytree(written, table)
+    streamed, whole = (job(spark, str(tmp_path)).collect() for job in (jobs.stream_counter_timeline, jobs.counter_timeline))
+    key = lambda r: (r["metric"], r["bucket_start"])
+    assert sorted((*key(r), r["value"]) for r in streamed) == sorted((*key(r), r["value"]) for r in whole)
