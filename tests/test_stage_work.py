@@ -1,8 +1,12 @@
 """Repair and triage look at a row as seldom as they can."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from salvage import jobs
 from salvage.functions import temporal as TM
+from salvage.sources.tables import DLQ_COLUMNS
 
 
 def optimized(df):
@@ -14,3 +18,12 @@ def test_a_timestamp_is_matched_once_for_all_its_parts(spark):
     found = rows.select(TM.clean_timestamp(F.col("s")).alias("t"))
     assert "regexp_extract" not in optimized(found)
     assert [r.t for r in found.collect()] == ["2024-03-01T08:00:00.500000Z", "2024-03-01T00:00:00Z", "2024-03-01T10:00:00Z", None, None]
+
+
+def test_triage_is_not_repeated_for_each_reader(spark, tmp_path):
+    at = dt.datetime(2024, 3, 1, 12)
+    rows = [("a", '{"x": 1}', "SCHEMA_MISMATCH", "", "{}", at, "job", 0, "events", False, None, None, None, None)]
+    spark.createDataFrame(rows, ", ".join(f"{n} {t.simpleString()}" for n, t in DLQ_COLUMNS)).write.parquet(str(tmp_path / "dead_letters.parquet"))
+    bound = jobs._repair_bound(spark, str(tmp_path))
+    assert "CASE" not in optimized(bound)
+    assert [r.dlq_id for r in bound.collect()] == ["a"]
