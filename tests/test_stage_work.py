@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from salvage import jobs
 from salvage.functions import temporal as TM
+from salvage.functions.json import object_map
+from salvage.operators import repair as R
+from salvage.operators.targets import Field, Target
 from salvage.sources.tables import DLQ_COLUMNS
 
 
@@ -13,6 +16,15 @@ def optimized(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_stage_compares_the_destination_once_for_a_row(spark):
+    reg = {"notes": Target("notes", [Field(n, "STRING", "NULLABLE", i) for i, n in enumerate(("id", "title", "body"))], "id")}
+    rows = spark.createDataFrame([('{"id": "1", "body": "%s"}' % ("x" * (jobs.DEPLOYMENT.slim_chars + 1)), "MESSAGE_TOO_LARGE", "notes"), ('{"id": "2"}', "", "notes")], "m string, E string, target_table string")
+    rows = rows.select(object_map(F.col("m")).alias("payload"), F.array().cast("array<string>").alias("notes"), "target_table", "E", F.lit("").alias("M")).localCheckpoint()
+    slim = R.slim_oversize_rows(rows, reg, jobs.DEPLOYMENT)
+    assert optimized(slim).count("= notes)") == 1
+    assert [r.notes for r in slim.select("notes").collect()] == [["applied_large_payload_slimming", "truncated_nullable_body_for_row_size"], []]
+
+
 def test_a_timestamp_is_matched_once_for_all_its_parts(spark):
     rows = spark.createDataFrame([("2024-03-01T10:00:00.5+02:00",), ("2024-W09-5",), ("20240301 10",), ("a|b",), (None,)], "s string")
     found = rows.select(TM.clean_timestamp(F.col("s")).alias("t"))
