@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from salvage import jobs
 from salvage.functions import temporal as TM
 from salvage.functions.json import object_map
+from salvage.operators import recover, triage
 from salvage.operators import repair as R
 from salvage.operators.targets import Field, Target
+from salvage.session import materialize
 from salvage.sources.tables import DLQ_COLUMNS
 
 
@@ -39,3 +41,12 @@ def test_triage_is_not_repeated_for_each_reader(spark, tmp_path):
     bound = jobs._repair_bound(spark, str(tmp_path))
     assert "CASE" not in optimized(bound)
     assert [r.dlq_id for r in bound.collect()] == ["a"]
+
+
+def test_written_rows_are_compiled_for_each_projection(spark, monkeypatch):
+    name, df = "spark.sql.codegen.wholeStage", spark.range(1)
+    before = spark.conf.get(name)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(df), "checkpoint", lambda self, eager: spark.conf.get(name))
+        assert materialize(df) == "false"
+    assert spark.conf.get(name) == before
