@@ -50,3 +50,10 @@ def test_written_rows_are_compiled_for_each_projection(spark, monkeypatch):
         patched.setattr(type(df), "checkpoint", lambda self, eager: spark.conf.get(name))
         assert materialize(df) == "false"
     assert spark.conf.get(name) == before
+
+
+def test_triage_tries_a_rule_once_for_each_row(spark):
+    rows = spark.createDataFrame([(" dlq_publish_failed\u3000", "m", None, None), ("OTHER", None, None, 2)], "error_type string, error_message string, error_details string, retry_count bigint").localCheckpoint()
+    found = triage.triage(rows, jobs.DEPLOYMENT)
+    assert optimized(found).count("= DLQ_PUBLISH_FAILED") == 1
+    assert [(r.route, r.rule, r.decision, r.retry_count_after) for r in found.collect()] == [("manual", "publish_failed", "DISCARD", 0), ("repair", None, None, 2)]
