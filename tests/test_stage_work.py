@@ -62,5 +62,5 @@ def test_triage_tries_a_rule_once_for_each_row(spark):
 def test_messages_that_cannot_be_base64_are_not_decoded(spark):
     rows = spark.createDataFrame([('{"a": "e30="}',), ("\u3000e30=\n",), ("_-8",), (" ",)], "m string").localCheckpoint()
     found = rows.select(recover.base64_candidates(F.col("m")).alias("c"))
-    assert "RLIKE([A-Za-z0-9+/_-])" in optimized(found).replace(" ", "").replace("RLIKE[A-Za-z0-9+/_-]", "RLIKE([A-Za-z0-9+/_-])")
+    assert ", [A-Za-z0-9+/_-])" in optimized(found)
     assert [r.c and [bytes(x.bytes) for x in r.c] for r in found.collect()] == [[], [b"{}"], [b"\xff\xef"], None]
